@@ -327,3 +327,95 @@ def rice_roadmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """RICE ranking of the five standard initiatives."""
     i = Inputs(spark, data_dir)
     return recommend.rice_roadmap(funnels.funnel(i.users, i.clean), experiments.ab_test(i.users, i.clean), i.users)
+
+
+# Sources, sinks and the ETL
+
+def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write user_daily_activity as CSV to a fresh folder and read it back with declared types."""
+    from prodlens.sources import text
+    from prodlens.sources.schemas import USER_DAILY_ACTIVITY_SCHEMA
+    from prodlens.sources.workspace import run_dir
+
+    target = run_dir(spark, "user_daily_activity_csv")
+    text.write_csv(prepare.user_daily_activity(Inputs(spark, data_dir).clean), target)
+    return text.read_csv(spark, target, USER_DAILY_ACTIVITY_SCHEMA)
+
+
+def etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the batch ETL into a fresh folder; one row per written table with its row count."""
+    from prodlens.plans.etl import run_etl
+    from prodlens.sources.workspace import run_dir
+
+    i = Inputs(spark, data_dir)
+    return run_etl(spark, i.users, i.raw_events, run_dir(spark, "etl")).tables
+
+
+def json_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the funnel as JSON records and read them back with the funnel's types."""
+    from prodlens.sources.json_export import read_json_records, write_json_records
+    from prodlens.sources.workspace import run_dir
+
+    rows = funnel(spark, data_dir)
+    target = run_dir(spark, "funnel_json")
+    write_json_records(rows, target)
+    return read_json_records(spark, target, rows.schema)
+
+
+# SQL
+
+def _register(spark: SparkSession, data_dir: str, prefix: str = ""):
+    from prodlens.sql.views import register_views
+
+    i = Inputs(spark, data_dir)
+    return register_views(spark, i.users, i.clean, i.features, prepare.user_daily_activity(i.clean), prefix)
+
+
+def sql_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the four SQL views and count the rows of each."""
+    from prodlens.sql.views import view_counts
+
+    return view_counts(spark, _register(spark, data_dir))
+
+
+def sql_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the six labelled SQL queries over the views and report each outcome."""
+    from prodlens.sql.catalog import run_catalog
+
+    return run_catalog(spark, _register(spark, data_dir)).outcomes
+
+
+def _sql(label: str, spark: SparkSession, data_dir: str) -> DataFrame:
+    from prodlens.sql.catalog import run_query
+
+    return run_query(spark, label, _register(spark, data_dir))
+
+
+def sql_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The funnel in SQL (NULL conversion where undefined)."""
+    return _sql("sql_funnel", spark, data_dir)
+
+
+def sql_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohort retention in SQL, weeks 0 to 8."""
+    return _sql("sql_cohort_retention", spark, data_dir)
+
+
+def sql_ab_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activation per arm value with lift over the lowest arm, in SQL."""
+    return _sql("sql_ab_lift", spark, data_dir)
+
+
+def sql_adoption_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day-30 retention of adopters and non-adopters by elapsed days, in SQL."""
+    return _sql("sql_adoption_retention", spark, data_dir)
+
+
+def sql_engagement_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four equal-count tiers of assistant users by query count, in SQL."""
+    return _sql("sql_engagement_quartiles", spark, data_dir)
+
+
+def sql_time_to_activation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and lower-middle hours from signup to onboarding completion, in SQL."""
+    return _sql("sql_time_to_activation", spark, data_dir)
