@@ -419,3 +419,28 @@ def sql_engagement_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def sql_time_to_activation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and lower-middle hours from signup to onboarding completion, in SQL."""
     return _sql("sql_time_to_activation", spark, data_dir)
+
+
+# Bounded-error counts
+
+def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily active users from HyperLogLog sketches."""
+    from prodlens.operators import approx
+
+    return approx.approx_daily_active_users(Inputs(spark, data_dir).clean)
+
+
+def approx_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The funnel with sketch-estimated stage users."""
+    from prodlens.operators import approx
+
+    i = Inputs(spark, data_dir)
+    return approx.approx_funnel(i.users, i.clean)
+
+
+def approx_time_to_activation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles and 90th percentile of hours to activation."""
+    from prodlens.operators import approx
+
+    i = Inputs(spark, data_dir)
+    return approx.approx_time_to_activation(i.users, i.clean)
