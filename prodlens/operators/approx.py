@@ -1,8 +1,9 @@
 """Bounded-error versions of the distinct counts and order statistics, for very large logs.
 
-Distinct users come from HyperLogLog++ sketches (``approx_count_distinct``): fixed-size, mergeable
-state per group, independent of row order and partitioning, so a hot account or a huge day costs
-no more memory than any other. Quantiles come from ``percentile_approx`` summaries, which also
+Distinct users come from HyperLogLog sketches (``hll_sketch_agg``, Apache DataSketches): bounded,
+mergeable state per group that starts sparse for small groups, independent of row order and
+partitioning, so a hot account or a huge day costs no more memory than any other. The sketches
+are binary values that can be stored and unioned later (``hll_union_agg``), e.g. daily into weekly. Quantiles come from ``percentile_approx`` summaries, which also
 merge across partitions and return values present in the data.
 """
 
@@ -16,28 +17,38 @@ from pyspark.sql import functions as F
 from prodlens.config import DEFAULT_CONFIG, AnalyticsConfig
 from prodlens.operators.funnel import stage_table, with_conversions
 
-# Relative standard deviation of the sketches. 5% (DAU) and 3% (funnel) error budgets are
-# several standard deviations wide at these settings.
-DAU_RSD = 0.01
-FUNNEL_RSD = 0.005
+# log2 of the sketch sizes; relative standard error is about 1.04 / sqrt(2 ** lg_k): 0.8% at 14
+# and 0.4% at 16, so the 5% (daily users) and 3% (funnel) error budgets are over six deviations wide.
+DAU_LG_K = 14
+FUNNEL_LG_K = 16
 QUANTILES = (0.25, 0.5, 0.75, 0.9)
 # percentile_approx accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_daily_active_users(clean: DataFrame, rsd: float = DAU_RSD) -> DataFrame:
+def distinct_estimate(c: str, lg_k: int) -> F.Column:
+    """Estimated distinct count of column ``c`` in the group, from a DataSketches HLL sketch."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).cast("bigint")
+
+
+def daily_user_sketches(clean: DataFrame, lg_k: int = DAU_LG_K) -> DataFrame:
+    """(date, users_sketch): one mergeable sketch of the day's users, for storing and re-aggregating."""
+    return clean.groupBy(F.to_date("ts").alias("date")).agg(F.hll_sketch_agg("user_id", lg_k).alias("users_sketch"))
+
+
+def approx_daily_active_users(clean: DataFrame, lg_k: int = DAU_LG_K) -> DataFrame:
     """(date, dau_estimate) for every date with a clean event."""
     return clean.groupBy(F.to_date("ts").alias("date")).agg(
-        F.approx_count_distinct("user_id", rsd).cast("bigint").alias("dau_estimate")).orderBy("date")
+        distinct_estimate("user_id", lg_k).alias("dau_estimate")).orderBy("date")
 
 
 def approx_funnel(users: DataFrame | None, clean: DataFrame, stages: Sequence[str] | None = None,
-                  rsd: float = FUNNEL_RSD, config: AnalyticsConfig = DEFAULT_CONFIG) -> DataFrame:
+                  lg_k: int = FUNNEL_LG_K, config: AnalyticsConfig = DEFAULT_CONFIG) -> DataFrame:
     """The funnel with stage users estimated by sketches; signup counts the user table exactly."""
     stages = list(stages or config.funnel_stages)
     event_stages = [s for s in stages if users is None or s != config.signup_event]
     est = clean.filter(F.col("event_name").isin(event_stages)).groupBy(F.col("event_name").alias("stage")).agg(
-        F.approx_count_distinct("user_id", rsd).alias("n"))
+        distinct_estimate("user_id", lg_k).alias("n"))
     if users is not None and config.signup_event in stages:
         est = est.unionByName(users.agg(F.count(F.lit(1)).alias("n")).select(
             F.lit(config.signup_event).alias("stage"), "n"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from prodlens.config import DEFAULT_CONFIG, AnalyticsConfig
 from prodlens.functions.columns import count_where, round_half_up
 from prodlens.functions.stats import normal_quantile, two_sided_p_value
+from prodlens.functions.literals import literal_table
 
 AB_STAT_COLUMNS = ["control_rate_pct", "treatment_rate_pct", "absolute_lift_pp", "relative_lift_pct",
                    "ci_low_pp", "ci_high_pp", "z_stat", "p_value", "cohens_h"]
@@ -39,7 +40,7 @@ def arm_counts(users: DataFrame, clean: DataFrame, config: AnalyticsConfig = DEF
                               clean, config)
     counts = flagged.groupBy("experiment_group").agg(
         F.count(F.lit(1)).alias("_n"), count_where(F.col("activated")).alias("_a"))
-    grid = users.sparkSession.createDataFrame([(a,) for a in arms], "experiment_group string")
+    grid = literal_table(users.sparkSession, [(a,) for a in arms], "experiment_group string")
     return grid.join(F.broadcast(counts), "experiment_group", "left").select(
         "experiment_group",
         F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("n_users"),
@@ -197,7 +198,7 @@ def subgroup_scan(users: DataFrame, clean: DataFrame, attributes: Sequence[str]
                   config: AnalyticsConfig = DEFAULT_CONFIG) -> DataFrame:
     """Heterogeneity of the lift for several attributes from one pass over the users."""
     per_attr = heterogeneity_by_attribute(segmented_ab_multi(users, clean, attributes, config), config)
-    grid = users.sparkSession.createDataFrame([(a, i) for i, a in enumerate(attributes)], "attribute string, _o int")
+    grid = literal_table(users.sparkSession, [(a, i) for i, a in enumerate(attributes)], "attribute string, _o int")
     return grid.join(per_attr, "attribute", "left").select(
         "attribute", F.coalesce(F.col("n_segments"), F.lit(0)).cast("bigint").alias("n_segments"),
         "min_lift_pp", "max_lift_pp", "spread_pp",
@@ -218,7 +219,7 @@ def sample_size(users: DataFrame, clean: DataFrame, segment: str = "device",
     ctrl = F.col("experiment_group") == config.control_arm
     base = flagged.filter(F.col(segment).isNotNull()).groupBy(F.col(segment).cast("string").alias("segment")).agg(
         count_where(ctrl).alias("_n"), count_where(ctrl & F.col("activated")).alias("_a"))
-    grid = users.sparkSession.createDataFrame([(float(e),) for e in effects], "effect double")
+    grid = literal_table(users.sparkSession, [(float(e),) for e in effects], "effect double")
     z_a, z_b = normal_quantile(1 - alpha / 2), normal_quantile(power)
     p1 = F.col("baseline_rate")
     p2 = p1 + F.col("effect")

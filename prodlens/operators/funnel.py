@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from prodlens.config import DEFAULT_CONFIG, AnalyticsConfig
 from prodlens.functions.columns import round_half_up
+from prodlens.functions.literals import literal_table
 
 FUNNEL_COLUMNS = ["stage_order", "stage", "users_reached", "conversion_from_previous_pct", "conversion_from_start_pct"]
 
@@ -22,7 +23,7 @@ def stage_table(spark: SparkSession, stages: Sequence[str]) -> DataFrame:
     """The stage list as a small (stage_order, stage) table, numbered from 1."""
     if len(stages) == 0:
         raise ValueError("a funnel needs at least one stage")
-    return spark.createDataFrame([(i + 1, s) for i, s in enumerate(stages)], "stage_order int, stage string")
+    return literal_table(spark, [(i + 1, s) for i, s in enumerate(stages)], "stage_order int, stage string")
 
 
 def stage_users(clean: DataFrame, stages: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:

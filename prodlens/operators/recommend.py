@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from prodlens.config import DEFAULT_CONFIG, AnalyticsConfig
 from prodlens.functions.columns import round_half_up
+from prodlens.functions.literals import literal_table
 
 RECOMMENDATION_COLUMNS = [
     "rule_order", "rule", "action", "confidence", "stage", "conversion_from_previous_pct", "control_rate_pct",
@@ -170,7 +171,8 @@ def rice_roadmap(funnel_rows: DataFrame, ab_row: DataFrame, users: DataFrame,
                  config: AnalyticsConfig = DEFAULT_CONFIG) -> DataFrame:
     """Rank the five standard initiatives by RICE score (ties keep the listed order)."""
     spark = users.sparkSession
-    table = spark.createDataFrame(
+    table = literal_table(
+        spark,
         [(i, *row) for i, row in enumerate(ROADMAP_INITIATIVES)],
         "_o int, initiative string, _stage string, _share double, impact double, _conf double, effort double")
     reached = funnel_rows.select(F.col("stage").alias("_stage"), "users_reached")

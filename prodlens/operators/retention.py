@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from prodlens.config import DEFAULT_CONFIG, AnalyticsConfig
 from prodlens.functions.columns import count_where, pct, round_half_up
+from prodlens.functions.literals import literal_table
 
 ASSOCIATION_NOTE = (
     "Association only: users who adopt or activate differ in many ways, so the gap is not a causal effect."
@@ -49,7 +50,7 @@ def retention_curve(users: DataFrame, clean: DataFrame, days: Sequence[int] | No
     """Day-N retention for each listed day, from a single pass over the user-days."""
     days = [int(d) for d in (days or config.retention_days)]
     spark = clean.sparkSession
-    wanted = spark.createDataFrame([(d,) for d in days], "day int")
+    wanted = literal_table(spark, [(d,) for d in days], "day int")
     active = day_offsets(users, clean).filter(F.col("day").isin(days)).groupBy("day").agg(
         F.count(F.lit(1)).alias("retained"))
     total = users.agg(F.count(F.lit(1)).alias("total_users"))

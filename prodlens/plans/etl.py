@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from prodlens.config import DEFAULT_CONFIG, AnalyticsConfig
 from prodlens.operators import prepare
+from prodlens.functions.literals import literal_table
 
 log = logging.getLogger(__name__)
 
@@ -46,7 +47,7 @@ def run_etl(spark: SparkSession, users: DataFrame, events: DataFrame, out_dir: s
     counts = {name: spark.read.parquet(table_dir(out_dir, name)).count() for name in ETL_TABLES}
     raw = events.count()
     log.info("etl: %d raw events, %d clean, %d removed", raw, counts["clean_events"], raw - counts["clean_events"])
-    tables = spark.createDataFrame([(n, counts[n]) for n in ETL_TABLES], "table string, n_rows bigint")
+    tables = literal_table(spark, [(n, counts[n]) for n in ETL_TABLES], "table string, n_rows bigint")
     return EtlResult(tables, raw, counts["clean_events"])
 
 

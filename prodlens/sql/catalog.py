@@ -13,6 +13,7 @@ from importlib import resources
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from prodlens.sql.views import ViewNames
+from prodlens.functions.literals import literal_table
 
 log = logging.getLogger(__name__)
 
@@ -63,6 +64,6 @@ def run_catalog(spark: SparkSession, names: ViewNames = ViewNames(), labels=None
         except Exception as exc:  # each query's failure is its own outcome
             log.warning("query %s failed: %s", label, exc)
             rows.append((label, order, False, None, f"{type(exc).__name__}: {str(exc).splitlines()[0][:500]}"))
-    outcomes = spark.createDataFrame(
-        rows, "label string, query_order int, succeeded boolean, total_rows bigint, error string")
+    outcomes = literal_table(
+        spark, rows, "label string, query_order int, succeeded boolean, total_rows bigint, error string")
     return CatalogRun(outcomes, previews)

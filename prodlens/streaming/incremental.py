@@ -36,6 +36,7 @@ from prodlens.functions.columns import any_where, count_where
 from prodlens.operators.prepare import first_copies, valid_time
 from prodlens.operators.retention import week_label
 from prodlens.sources.schemas import CLEAN_EVENTS_SCHEMA
+from prodlens.functions.literals import literal_table
 
 OUTPUTS = ("clean", "quality", "dau", "north_star", "user_days", "user_flags")
 BATCH = "batch_id"
@@ -100,7 +101,8 @@ class IncrementalEvents:
                 raise ValueError(
                     f"micro-batch {batch_id} starts at load time {span['min_loaded_at']}, before {prev_max} already "
                     "processed; the source must deliver whole load batches in load-time order")
-        return self.spark.createDataFrame(
+        return literal_table(
+            self.spark,
             [(span["min_loaded_at"], span["max_loaded_at"], span["n_rows"], batch_id)],
             "min_loaded_at timestamp_ntz, max_loaded_at timestamp_ntz, n_rows bigint, batch_id bigint")
 
