@@ -5,7 +5,7 @@ All of them stay inside Catalyst, so they are code-generated with the rest of th
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -42,3 +42,14 @@ def count_where(cond: Column) -> Column:
 def any_where(cond: Column) -> Column:
     """True when cond holds on some row of the group."""
     return F.coalesce(F.max(F.when(cond, F.lit(True)).otherwise(F.lit(False))), F.lit(False))
+
+
+def with_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """``df`` with the columns of ``one_row`` appended to every row.
+
+    ``one_row`` holds exactly one row, such as an aggregate without grouping keys. Each of its
+    columns becomes a scalar subquery: Catalyst merges the subqueries over the same plan, runs them
+    once and inlines the values, so no join or product is planned, and Spark fails the query
+    rather than multiply rows if the frame ever held more than one row.
+    """
+    return df.select("*", *[one_row.select(c).scalar().alias(c) for c in one_row.columns])

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prodlens.config import DEFAULT_CONFIG, AnalyticsConfig
-from prodlens.functions.columns import count_where, pct, ratio, round_half_up
+from prodlens.functions.columns import count_where, pct, ratio, round_half_up, with_row
 from prodlens.operators.retention import dau_average
 
 SIGNUP_NOTE = "Signup conversion is not measured: visits before signup are not in the event log."
@@ -59,7 +59,7 @@ def feature_cost(clean: DataFrame, features: DataFrame, config: AnalyticsConfig
         count_where(F.col("ai_adopter") & F.col("subscribed")).alias("_paying_adopters"),
     )
     cost = F.col("_q").cast("double") * F.lit(price)
-    return queries.crossJoin(users).select(
+    return with_row(queries, users).select(
         round_half_up(cost, 2).alias("total_ai_cost_usd"),
         round_half_up(ratio(cost, "_users"), 4).alias("cost_per_user_usd"),
         round_half_up(ratio(cost, "_adopters"), 4).alias("cost_per_adopter_usd"),
@@ -77,7 +77,7 @@ def business_impact(features: DataFrame, cost_row: DataFrame, config: AnalyticsC
     )
     revenue = round_half_up(F.col("total_pro_users").cast("double") * F.lit(float(config.monthly_price_usd)), 2)
     cost = F.col("total_ai_cost_usd")
-    out = subs.crossJoin(cost_row.select("total_ai_cost_usd")).withColumn("total_monthly_revenue_usd", revenue)
+    out = with_row(subs, cost_row.select("total_ai_cost_usd")).withColumn("total_monthly_revenue_usd", revenue)
     return out.select(
         "total_pro_users", "total_monthly_revenue_usd", "total_ai_cost_usd",
         pct(cost, F.col("total_monthly_revenue_usd"), 2).alias("ai_cost_as_pct_of_revenue"),
@@ -99,7 +99,7 @@ def kpi_summary(users: DataFrame, clean: DataFrame, features: DataFrame,
         F.avg(F.when(F.col("ai_adopter"), F.col("ai_query_count"))).alias("_avg_q"),
     )
     queries = clean.filter(F.col("event_name") == config.query_event).agg(F.count(F.lit(1)).alias("_queries"))
-    row = new_users.crossJoin(flags).crossJoin(queries).crossJoin(dau_average(clean))
+    row = with_row(with_row(with_row(new_users, flags), queries), dau_average(clean))
     adoption = pct("_adopters", "_n", 2)
     return row.select(
         "new_users",

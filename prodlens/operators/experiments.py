@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from prodlens.config import DEFAULT_CONFIG, AnalyticsConfig
 from prodlens.functions.columns import count_where, round_half_up
 from prodlens.functions.stats import normal_quantile, two_sided_p_value
-from prodlens.functions.literals import literal_table
+from prodlens.functions.literals import literal_array, literal_table
 
 AB_STAT_COLUMNS = ["control_rate_pct", "treatment_rate_pct", "absolute_lift_pp", "relative_lift_pct",
                    "ci_low_pp", "ci_high_pp", "z_stat", "p_value", "cohens_h"]
@@ -219,7 +219,7 @@ def sample_size(users: DataFrame, clean: DataFrame, segment: str = "device",
     ctrl = F.col("experiment_group") == config.control_arm
     base = flagged.filter(F.col(segment).isNotNull()).groupBy(F.col(segment).cast("string").alias("segment")).agg(
         count_where(ctrl).alias("_n"), count_where(ctrl & F.col("activated")).alias("_a"))
-    grid = literal_table(users.sparkSession, [(float(e),) for e in effects], "effect double")
+    grid = F.inline(literal_array([(float(e),) for e in effects], "effect double"))
     z_a, z_b = normal_quantile(1 - alpha / 2), normal_quantile(power)
     p1 = F.col("baseline_rate")
     p2 = p1 + F.col("effect")
@@ -229,5 +229,5 @@ def sample_size(users: DataFrame, clean: DataFrame, segment: str = "device",
     defined = p1.isNotNull() & (F.col("effect") != 0) & (p2 >= 0) & (p2 <= 1)
     n = F.when(defined, F.ceil(num / F.pow(p2 - p1, 2))).cast("bigint")
     return (base.select("segment", F.try_divide(F.col("_a").cast("double"), F.col("_n").cast("double")).alias(
-        "baseline_rate")).crossJoin(F.broadcast(grid))
+        "baseline_rate"), grid)
             .select("segment", "effect", "baseline_rate", n.alias("n_per_arm")).orderBy("segment", "effect"))

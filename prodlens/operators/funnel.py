@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from prodlens.config import DEFAULT_CONFIG, AnalyticsConfig
 from prodlens.functions.columns import round_half_up
-from prodlens.functions.literals import literal_table
+from prodlens.functions.literals import literal_array, literal_table
 
 FUNNEL_COLUMNS = ["stage_order", "stage", "users_reached", "conversion_from_previous_pct", "conversion_from_start_pct"]
 
@@ -78,8 +78,12 @@ def funnel(users: DataFrame | None, clean: DataFrame, stages: Sequence[str] | No
 
 
 def _segment_grid(spark: SparkSession, segments: DataFrame, stages: Sequence[str]) -> DataFrame:
-    # segments are the distinct values of one attribute; the grid is exactly the output rows
-    return segments.crossJoin(F.broadcast(stage_table(spark, stages)))
+    # segments are the distinct values of one attribute; every segment gets one row per stage,
+    # generated in place, so the grid is exactly the output rows
+    if len(stages) == 0:
+        raise ValueError("a funnel needs at least one stage")
+    return segments.select("*", F.inline(literal_array(
+        [(i + 1, s) for i, s in enumerate(stages)], "stage_order int, stage string")))
 
 
 def funnel_by_user_segment(users: DataFrame, clean: DataFrame, segment: str = "device",

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from prodlens.config import DEFAULT_CONFIG, AnalyticsConfig
-from prodlens.functions.columns import any_where, count_where, round_half_up
+from prodlens.functions.columns import any_where, count_where, round_half_up, with_row
 
 # Tie-breaking order among copies of one event_id: load time first, then the event's own fields.
 COPY_ORDER = ("loaded_at", "timestamp", "event_name", "user_id", "session_id", "platform", "feature", "experiment_group")
@@ -57,7 +57,7 @@ def cleaning_audit(events: DataFrame, config: AnalyticsConfig = DEFAULT_CONFIG)
     """One row: raw_events, clean_events and removed_events."""
     raw = events.agg(F.count(F.lit(1)).alias("raw_events"))
     clean = clean_events(events, config).agg(F.count(F.lit(1)).alias("clean_events"))
-    return raw.crossJoin(clean).select(
+    return with_row(raw, clean).select(
         "raw_events", "clean_events", (F.col("raw_events") - F.col("clean_events")).alias("removed_events")
     )
 
@@ -83,7 +83,7 @@ def quality_report(users: DataFrame, events: DataFrame, config: AnalyticsConfig
         .join(signups, "user_id")
         .agg(count_where(F.col("timestamp") < F.col("signup_date")).alias("events_before_signup"))
     )
-    out = totals.crossJoin(before).withColumn(
+    out = with_row(totals, before).withColumn(
         "duplicate_events", (F.col("total_events") - F.coalesce(F.col("_ids"), F.lit(0))).cast("bigint")
     )
     cols = [F.col("total_events")]
@@ -217,7 +217,7 @@ def inject_defects(events: DataFrame, salt: str = "defects", duplicate_rate: flo
     rows = rows.withColumn("_u", _fault_draw(salt, "user", F.col("_copy"))).withColumn(
         "_t", _fault_draw(salt, "time", F.col("_copy")))
     lowest = rows.agg(F.min("_u").alias("_min_u"), F.min("_t").alias("_min_t"))
-    rows = rows.crossJoin(F.broadcast(lowest))
+    rows = with_row(rows, lowest)
     null_user = (F.col("_u") < null_user_rate) | (F.col("_u") == F.col("_min_u"))
     far_time = (F.col("_t") < bad_time_rate) | (F.col("_t") == F.col("_min_t"))
     out = rows.withColumn("user_id", F.when(null_user, F.lit(None).cast("string")).otherwise(F.col("user_id")))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prodlens.config import DEFAULT_CONFIG, AnalyticsConfig
-from prodlens.functions.columns import round_half_up
+from prodlens.functions.columns import round_half_up, with_row
 from prodlens.functions.literals import literal_table
 
 RECOMMENDATION_COLUMNS = [
@@ -44,7 +44,7 @@ def recommend_experiment(ab_row: DataFrame, heterogeneity_row: DataFrame | None
     """Roll out a significant positive treatment, hold a non-significant one; otherwise no row."""
     alpha = float(config.significance_level)
     het = heterogeneity_row.select(F.col("verdict").alias("_het")) if heterogeneity_row is not None else None
-    rows = ab_row.crossJoin(F.broadcast(het)) if het is not None else ab_row.withColumn("_het", F.lit(None).cast("string"))
+    rows = with_row(ab_row, het) if het is not None else ab_row.withColumn("_het", F.lit(None).cast("string"))
     p, lift = F.col("p_value"), F.col("absolute_lift_pp")
     roll_out = (p < alpha) & (lift > 0)
     hold = p >= alpha
@@ -75,8 +75,8 @@ def recommend_experiment(ab_row: DataFrame, heterogeneity_row: DataFrame | None
 
 def recommend_adoption(adoption_row: DataFrame, impact_row: DataFrame, config: AnalyticsConfig = DEFAULT_CONFIG) -> DataFrame:
     """Keep investing when adoption and ROI are healthy; work on discoverability when adoption is low."""
-    rows = adoption_row.select(F.coalesce(F.col("ai_adoption_pct"), F.lit(0.0)).alias("ai_adoption_pct")).crossJoin(
-        impact_row.select("roi_pct"))
+    rows = with_row(adoption_row.select(F.coalesce(F.col("ai_adoption_pct"), F.lit(0.0)).alias("ai_adoption_pct")),
+                    impact_row.select("roi_pct"))
     adoption, roi = F.col("ai_adoption_pct"), F.col("roi_pct")
     keep = (adoption > config.adoption_trigger_pct) & roi.isNotNull() & (roi > 0)
     low = adoption <= config.adoption_trigger_pct
@@ -138,7 +138,7 @@ def rice_score(initiatives: DataFrame, users: DataFrame, clean: DataFrame, ab_ro
     )
     total = users.agg(F.count(F.lit(1)).alias("_u"))
     p = ab_row.select(F.col("p_value").alias("_p"))
-    rows = initiatives.join(stage_reach, "reach_stage", "left").crossJoin(total).crossJoin(F.broadcast(p))
+    rows = with_row(with_row(initiatives.join(stage_reach, "reach_stage", "left"), total), p)
     reach = (
         F.when(F.col("reach_stage") == config.signup_event, F.col("_u"))
         .when(F.col("reach_stage").isNotNull(), F.coalesce(F.col("_stage_users"), F.lit(0)))
@@ -178,7 +178,7 @@ def rice_roadmap(funnel_rows: DataFrame, ab_row: DataFrame, users: DataFrame,
     reached = funnel_rows.select(F.col("stage").alias("_stage"), "users_reached")
     total = users.agg(F.count(F.lit(1)).alias("_u"))
     p = ab_row.select(F.col("p_value").alias("_p"))
-    rows = table.join(F.broadcast(reached), "_stage", "left").crossJoin(total).crossJoin(p)
+    rows = with_row(with_row(table.join(F.broadcast(reached), "_stage", "left"), total), p)
     reach = F.when(F.col("_stage").isNotNull(), F.coalesce(F.col("users_reached"), F.col("_u"))).otherwise(
         F.floor(F.col("_u") * F.col("_share"))).cast("bigint")
     confidence = F.coalesce(F.col("_conf"), F.when(F.col("_p") < config.significance_level, F.lit(0.9)).otherwise(

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prodlens.config import DEFAULT_CONFIG, AnalyticsConfig
-from prodlens.functions.columns import count_where, pct, round_half_up
+from prodlens.functions.columns import count_where, pct, round_half_up, with_row
 from prodlens.functions.literals import literal_table
 
 ASSOCIATION_NOTE = (
@@ -40,7 +40,7 @@ def day_n_retention(users: DataFrame, clean: DataFrame, day: int = 30) -> DataFr
     retained = day_offsets(users, clean).filter(F.col("day") == day).agg(
         F.count(F.lit(1)).alias("retained_users"))
     total = users.agg(F.count(F.lit(1)).alias("total_users"))
-    return retained.crossJoin(total).select(
+    return with_row(retained, total).select(
         F.lit(day).cast("int").alias("day"), "retained_users", "total_users",
         pct("retained_users", "total_users", 2).alias("retention_pct"))
 
@@ -55,7 +55,7 @@ def retention_curve(users: DataFrame, clean: DataFrame, days: Sequence[int] | No
         F.count(F.lit(1)).alias("retained"))
     total = users.agg(F.count(F.lit(1)).alias("total_users"))
     return (
-        wanted.join(F.broadcast(active), "day", "left").crossJoin(total)
+        with_row(wanted.join(F.broadcast(active), "day", "left"), total)
         .select("day", pct(F.coalesce(F.col("retained"), F.lit(0)), F.col("total_users"), 2).alias("retention_pct"))
         .orderBy("day")
     )

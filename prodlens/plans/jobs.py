@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from prodlens.functions.columns import with_row
 from prodlens.operators import economics, experiments, funnel as funnels, prepare, recommend, retention, segments
 from prodlens.plans.inputs import Inputs
 
@@ -150,7 +151,7 @@ def metrics_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "week_start", "week", "north_star_wau"))).alias("_s"))
     ordered = F.transform(F.col("_s"), lambda e: F.struct(e["week"].alias("week"), e["week_start"].alias("week_start"),
                                                           e["north_star_wau"].alias("north_star_wau")))
-    return kpis.crossJoin(series).select(*kpis.columns, ordered.alias("north_star"))
+    return with_row(kpis, series).select(*kpis.columns, ordered.alias("north_star"))
 
 
 # Assistant economics
@@ -180,9 +181,8 @@ def business_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def ai_feature_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adoption, reliability proxies and cost in one row."""
     i = Inputs(spark, data_dir)
-    return (economics.feature_adoption(i.features)
-            .crossJoin(economics.feature_quality(i.clean).drop("note"))
-            .crossJoin(economics.feature_cost(i.clean, i.features)))
+    report = with_row(economics.feature_adoption(i.features), economics.feature_quality(i.clean).drop("note"))
+    return with_row(report, economics.feature_cost(i.clean, i.features))
 
 
 # Experiment
