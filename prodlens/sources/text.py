@@ -14,8 +14,10 @@ from prodlens.sources.schemas import RAW_EVENTS_SCHEMA, USERS_SCHEMA
 from prodlens.sources.tables import RawInputs
 
 # Text layout shared by reader and writer: ISO times with microseconds, quotes doubled inside
-# quoted values, empty field for NULL.
+# quoted values, empty field for NULL, and spaces at either end of a value kept as data.
 CSV_OPTIONS = {
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "header": "true",
     "sep": ",",
     "quote": '"',
