@@ -16,18 +16,19 @@ ranked AS (
 total AS (
   SELECT SUM(n) AS n_all FROM hist
 ),
-tiles AS (
-  SELECT t.tile, t.label,
-         (t.tile - 1) * (n_all DIV 4) + LEAST(t.tile - 1, n_all % 4) AS lo,
-         t.tile * (n_all DIV 4) + LEAST(t.tile, n_all % 4) AS hi
-  FROM VALUES (1, 'Low engagement'), (2, 'Medium engagement'), (3, 'High engagement'), (4, 'Power users')
-       AS t(tile, label)
-  CROSS JOIN total
+-- Each histogram bucket, once per tile (a fixed four), with the tile's rank range [lo, hi).
+bucket_tiles AS (
+  SELECT r.queries, r.n, r.before, t.tile, t.label,
+         (t.tile - 1) * ((SELECT n_all FROM total) DIV 4) + LEAST(t.tile - 1, (SELECT n_all FROM total) % 4) AS lo,
+         t.tile * ((SELECT n_all FROM total) DIV 4) + LEAST(t.tile, (SELECT n_all FROM total) % 4) AS hi
+  FROM ranked r
+  LATERAL VIEW INLINE(ARRAY(
+    NAMED_STRUCT('tile', 1, 'label', 'Low engagement'), NAMED_STRUCT('tile', 2, 'label', 'Medium engagement'),
+    NAMED_STRUCT('tile', 3, 'label', 'High engagement'), NAMED_STRUCT('tile', 4, 'label', 'Power users'))) t
 ),
 overlap AS (
-  SELECT t.tile, t.label, r.queries,
-         GREATEST(0, LEAST(r.before + r.n, t.hi) - GREATEST(r.before, t.lo)) AS k
-  FROM tiles t CROSS JOIN ranked r
+  SELECT tile, label, queries, GREATEST(0, LEAST(before + n, hi) - GREATEST(before, lo)) AS k
+  FROM bucket_tiles
 )
 SELECT label AS segment, SUM(k) AS n_users,
        FLOOR(SUM(k * queries) / SUM(k) * 100 + 0.5) / 100 AS avg_ai_queries,

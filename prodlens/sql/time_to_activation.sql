@@ -17,9 +17,10 @@ c1 AS (
   SELECT b, c, SUM(c) OVER (ORDER BY b ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - c AS before FROM h1
 ),
 t1 AS (
-  SELECT c1.b, s.n DIV 2 - c1.before AS k
-  FROM c1 CROSS JOIN stats s
-  WHERE s.n >= 2 AND c1.before < s.n DIV 2 AND s.n DIV 2 <= c1.before + c1.c
+  SELECT b, (SELECT n FROM stats) DIV 2 - before AS k
+  FROM c1
+  WHERE (SELECT n FROM stats) >= 2 AND before < (SELECT n FROM stats) DIV 2
+    AND (SELECT n FROM stats) DIV 2 <= before + c
 ),
 h2 AS (
   SELECT FLOOR(v.us / 1000000) AS b, COUNT(*) AS c
@@ -30,9 +31,9 @@ c2 AS (
   SELECT b, c, SUM(c) OVER (ORDER BY b ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - c AS before FROM h2
 ),
 t2 AS (
-  SELECT c2.b, t1.k - c2.before AS k
-  FROM c2 CROSS JOIN t1
-  WHERE c2.before < t1.k AND t1.k <= c2.before + c2.c
+  SELECT b, (SELECT k FROM t1) - before AS k
+  FROM c2
+  WHERE before < (SELECT k FROM t1) AND (SELECT k FROM t1) <= before + c
 ),
 h3 AS (
   SELECT v.us, COUNT(*) AS c
@@ -43,9 +44,9 @@ c3 AS (
   SELECT us, c, SUM(c) OVER (ORDER BY us ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - c AS before FROM h3
 ),
 picked AS (
-  SELECT c3.us FROM c3 CROSS JOIN t2 WHERE c3.before < t2.k AND t2.k <= c3.before + c3.c
+  SELECT us FROM c3 WHERE before < (SELECT k FROM t2) AND (SELECT k FROM t2) <= before + c
 )
 SELECT
-  FLOOR(try_divide(CAST(s.total_us AS DOUBLE), s.n) / 3600000000 * 100 + 0.5) / 100 AS avg_hours_to_activate,
-  FLOOR(p.us / 3600000000 * 100 + 0.5) / 100 AS median_hours_to_activate
-FROM stats s LEFT JOIN picked p ON TRUE
+  FLOOR(try_divide(CAST(total_us AS DOUBLE), n) / 3600000000 * 100 + 0.5) / 100 AS avg_hours_to_activate,
+  FLOOR((SELECT us FROM picked) / 3600000000 * 100 + 0.5) / 100 AS median_hours_to_activate
+FROM stats
