@@ -232,7 +232,7 @@ def subgroup_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def segmentation_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """User features plus behavioural counts."""
     i = Inputs(spark, data_dir)
-    return segments.segmentation_features(i.features, i.clean)
+    return segments.user_segmentation_features(i.users, i.clean)
 
 
 def rule_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -237,3 +237,11 @@ def test_scope_filter_rejects_an_empty_scope(spark, sf0001):
 def test_all_sample_folders_exist(data_root):
     for folder in ("sf0.001", "sf0.01", "odd"):
         assert os.path.isdir(os.path.join(data_root, folder)), folder
+
+
+def test_single_pass_segmentation_features_equal_the_composition(spark, odd_dir):
+    i = Inputs(spark, odd_dir)
+    one = segments.user_segmentation_features(i.users, i.clean)
+    two = segments.segmentation_features(prepare.user_features(i.users, i.clean), i.clean)
+    assert one.columns == two.columns
+    assert one.exceptAll(two).count() == 0 and two.exceptAll(one).count() == 0
