@@ -379,10 +379,23 @@ def sql_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sql_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the six labelled SQL queries over the views and report each outcome."""
+    """Run the six labelled SQL queries over the views and report each outcome.
+
+    The batch ETL writes the derived tables once and the views read the written tables, so the
+    six queries share one cleaning of the raw log instead of each repeating it.
+    """
+    from prodlens.plans.etl import read_etl_table, run_etl
+    from prodlens.sources.workspace import run_dir
     from prodlens.sql.catalog import run_catalog
+    from prodlens.sql.views import register_views
 
-    return run_catalog(spark, _register(spark, data_dir)).outcomes
+    i = Inputs(spark, data_dir)
+    out = run_dir(spark, "sql_catalog")
+    run_etl(spark, i.users, i.raw_events, out)
+    names = register_views(spark, i.users, read_etl_table(spark, out, "clean_events"),
+                           read_etl_table(spark, out, "user_features"),
+                           read_etl_table(spark, out, "user_daily_activity"))
+    return run_catalog(spark, names).outcomes
 
 
 def _sql(label: str, spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,15 +16,16 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    folder = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
+    """The session's shared checkpoint folder; a local session without one gets a temporary folder."""
+    sc = spark.sparkContext
+    folder = sc.getConf().get(CHECKPOINT_KEY, None) or sc.getCheckpointDir()
     if folder:
         return folder
-    if not spark.sparkContext.master.startswith("local"):
+    if not sc.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder shared by the cluster")
-    folder = tempfile.mkdtemp(prefix="prodlens-")
-    spark.conf.set(CHECKPOINT_KEY, folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    # A core setting cannot change in a running session; the checkpoint folder can still be set.
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="prodlens-"))
+    return sc.getCheckpointDir()
 
 
 def run_dir(spark: SparkSession, name: str) -> str:

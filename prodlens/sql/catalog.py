@@ -10,6 +10,7 @@ import logging
 from dataclasses import dataclass, field
 from importlib import resources
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from prodlens.sql.views import ViewNames
@@ -57,9 +58,13 @@ def run_catalog(spark: SparkSession, names: ViewNames = ViewNames(), labels=None
         if labels is not None and label not in labels:
             continue
         try:
-            df = run_query(spark, label, names)
-            total = df.count()
-            previews[label] = df.limit(PREVIEW_ROWS).collect()
+            # Persisted so the count and the preview read one evaluation of the query.
+            df = run_query(spark, label, names).persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                total = df.count()
+                previews[label] = df.limit(PREVIEW_ROWS).collect()
+            finally:
+                df.unpersist()
             rows.append((label, order, True, total, None))
         except Exception as exc:  # each query's failure is its own outcome
             log.warning("query %s failed: %s", label, exc)
