@@ -10,15 +10,23 @@ from pyspark.sql import DataFrame, SparkSession
 from prodlens.config import DEFAULT_CONFIG, AnalyticsConfig
 from prodlens.operators import prepare
 from prodlens.sources import tables
+from prodlens.sources.workspace import run_dir
 
 
 @dataclass
 class Inputs:
-    """Lazily derived inputs of one job over a folder of raw tables."""
+    """Lazily derived inputs of one job over a folder of raw tables.
+
+    With ``shared`` the clean log is written once to a fresh folder under the session's shared
+    checkpoint folder and read back. A job whose plan uses the clean log several times (a report
+    combining funnel, experiment and adoption figures) then scans one written table, with columns
+    pruned and filters pushed into the scan, instead of deduplicating the raw log once per use.
+    """
 
     spark: SparkSession
     data_dir: str
     config: AnalyticsConfig = DEFAULT_CONFIG
+    shared: bool = False
 
     @cached_property
     def users(self) -> DataFrame:
@@ -34,7 +42,12 @@ class Inputs:
 
     @cached_property
     def clean(self) -> DataFrame:
-        return prepare.clean_events(self.raw_events, self.config)
+        clean = prepare.clean_events(self.raw_events, self.config)
+        if not self.shared:
+            return clean
+        path = run_dir(self.spark, "clean_events")
+        clean.write.parquet(path)
+        return self.spark.read.parquet(path)
 
     @cached_property
     def features(self) -> DataFrame:

@@ -67,7 +67,7 @@ def assign_arms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inject_defects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean log with planted resends, missing users and far-future times."""
-    return prepare.inject_defects(Inputs(spark, data_dir).clean)
+    return prepare.inject_defects(Inputs(spark, data_dir, shared=True).clean)
 
 
 # Funnels
@@ -86,7 +86,7 @@ def funnel_by_user_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def funnel_by_event_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The funnel per event platform, signup counted from events."""
-    return funnels.funnel_by_event_segment(Inputs(spark, data_dir).clean, "platform")
+    return funnels.funnel_by_event_segment(Inputs(spark, data_dir, shared=True).clean, "platform")
 
 
 def funnel_bottleneck(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +123,7 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def behavioural_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day-30 retention by adoption and by activation."""
-    i = Inputs(spark, data_dir)
+    i = Inputs(spark, data_dir, shared=True)
     return retention.behavioural_retention(i.features, i.clean, 30)
 
 
@@ -139,13 +139,13 @@ def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-row KPI summary."""
-    i = Inputs(spark, data_dir)
+    i = Inputs(spark, data_dir, shared=True)
     return economics.kpi_summary(i.users, i.clean, i.features)
 
 
 def metrics_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KPI summary with the weekly north-star series nested as an array."""
-    i = Inputs(spark, data_dir)
+    i = Inputs(spark, data_dir, shared=True)
     kpis = economics.kpi_summary(i.users, i.clean, i.features)
     series = retention.north_star(i.clean).agg(F.sort_array(F.collect_list(F.struct(
         "week_start", "week", "north_star_wau"))).alias("_s"))
@@ -168,19 +168,19 @@ def feature_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assistant running cost."""
-    i = Inputs(spark, data_dir)
+    i = Inputs(spark, data_dir, shared=True)
     return economics.feature_cost(i.clean, i.features)
 
 
 def business_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscription revenue against assistant cost."""
-    i = Inputs(spark, data_dir)
+    i = Inputs(spark, data_dir, shared=True)
     return economics.business_impact(i.features, economics.feature_cost(i.clean, i.features))
 
 
 def ai_feature_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adoption, reliability proxies and cost in one row."""
-    i = Inputs(spark, data_dir)
+    i = Inputs(spark, data_dir, shared=True)
     report = with_row(economics.feature_adoption(i.features), economics.feature_quality(i.clean).drop("note"))
     return with_row(report, economics.feature_cost(i.clean, i.features))
 
@@ -235,9 +235,15 @@ def segmentation_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.user_segmentation_features(i.users, i.clean)
 
 
+def _shared_segmentation_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    # For jobs that read the features more than once (a median or z-score pass, then the rows).
+    i = Inputs(spark, data_dir, shared=True)
+    return segments.user_segmentation_features(i.users, i.clean)
+
+
 def rule_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five rule-based behavioural tiers."""
-    return segments.rule_segments(segmentation_features(spark, data_dir))
+    return segments.rule_segments(_shared_segmentation_features(spark, data_dir))
 
 
 def segment_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,7 +253,7 @@ def segment_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Z-scored clustering features."""
-    return segments.standardize_features(segmentation_features(spark, data_dir))
+    return segments.standardize_features(_shared_segmentation_features(spark, data_dir))
 
 
 def kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -257,7 +263,7 @@ def kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster profiles of the k-means clusters."""
-    seg = segmentation_features(spark, data_dir)
+    seg = _shared_segmentation_features(spark, data_dir)
     labels = segments.kmeans_segments(segments.standardize_features(seg), 4)
     return segments.cluster_profile(seg, labels)
 
@@ -269,7 +275,7 @@ def cluster_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether clusters separate subscription rates more than the rule tiers."""
-    seg = segmentation_features(spark, data_dir)
+    seg = _shared_segmentation_features(spark, data_dir)
     labels = segments.kmeans_segments(segments.standardize_features(seg), 4)
     return segments.compare_segmentations(segments.rule_segments(seg), segments.cluster_profile(seg, labels))
 
@@ -303,29 +309,29 @@ def recommend_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll out or hold the onboarding treatment."""
-    return _experiment_rec(Inputs(spark, data_dir))
+    return _experiment_rec(Inputs(spark, data_dir, shared=True))
 
 
 def recommend_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep investing in the assistant or improve its discoverability."""
-    return _adoption_rec(Inputs(spark, data_dir))
+    return _adoption_rec(Inputs(spark, data_dir, shared=True))
 
 
 def recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """All recommendations in rule order."""
-    i = Inputs(spark, data_dir)
+    i = Inputs(spark, data_dir, shared=True)
     return recommend.recommendations(_bottleneck_rec(i), _experiment_rec(i), _adoption_rec(i))
 
 
 def rice_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """RICE scores of the initiatives backlog."""
-    i = Inputs(spark, data_dir)
+    i = Inputs(spark, data_dir, shared=True)
     return recommend.rice_score(i.initiatives, i.users, i.clean, experiments.ab_test(i.users, i.clean))
 
 
 def rice_roadmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """RICE ranking of the five standard initiatives."""
-    i = Inputs(spark, data_dir)
+    i = Inputs(spark, data_dir, shared=True)
     return recommend.rice_roadmap(funnels.funnel(i.users, i.clean), experiments.ab_test(i.users, i.clean), i.users)
 
 
@@ -367,7 +373,7 @@ def json_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def _register(spark: SparkSession, data_dir: str, prefix: str = ""):
     from prodlens.sql.views import register_views
 
-    i = Inputs(spark, data_dir)
+    i = Inputs(spark, data_dir, shared=True)
     return register_views(spark, i.users, i.clean, i.features, prepare.user_daily_activity(i.clean), prefix)
 
 
