@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+_named: set[str] = set()
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -30,4 +31,13 @@ def shared_dir(spark: SparkSession) -> str:
 
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path for one run of a job (not created; writers create it)."""
-    return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+    folder = os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+    _named.add(folder)
+    return folder
+
+
+def remove_run_dir(spark: SparkSession, folder: str) -> None:
+    """Deletes a folder that ``run_dir`` named in this process, on whatever store it lies."""
+    _named.remove(folder)
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
