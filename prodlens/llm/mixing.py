@@ -20,7 +20,7 @@ from prodlens.sources.workspace import shared_dir
 
 WEIGHTS = (1.0, 2.0, 3.0)
 MOST_COPIES = 3
-GROUP_ROWS = 20_000
+GROUP_ROWS = 2_000
 _ITEM = "source string, key bigint, words double, fraction double, up int"
 
 

@@ -29,6 +29,7 @@ END_OF_DOCUMENT = 2
 #: Word splits of the byte-level vocabulary: contractions, then letters, digits, signs and white space.
 SPLITS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WORDS_KEPT = 400_000
+SHARES = 64  # so at most CAPACITY * SHARES counts are broadcast, some 5 MB
 _SPACE_RUN = re.compile(r" \s")
 
 
@@ -120,7 +121,7 @@ def pack_documents(docs: DataFrame, ranks_file: str, capacity: int = CAPACITY, i
     pieces = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
         _pieces(ranks_file, capacity), f"id {kind}, piece int, start bigint, length bigint, ids_crc32 bigint")
     # Ranks within a length are dealt by shares, so that a length held by very many documents is split.
-    pieces = pieces.withColumn("share", F.pmod(F.xxhash64("id", "piece", "ids_crc32"), F.lit(256))).checkpoint()
+    pieces = pieces.withColumn("share", F.pmod(F.xxhash64("id", "piece", "ids_crc32"), F.lit(SHARES))).checkpoint()
     shares = pieces.groupBy("length", "share").agg(F.count("*").alias("n"))
     before = shares.select("length", "share", (F.sum("n").over(Window.partitionBy("length").orderBy("share")) - F.col("n")).alias("before"))
     counts = {r.length: r.n for r in shares.groupBy("length").agg(F.sum("n").alias("n")).collect()}  # capacity rows at most
