@@ -23,7 +23,7 @@ from prodlens.sources.workspace import shared_dir
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-BANDS, BAND_ROWS = 40, 7  # a pair at similarity 0.8 meets in some band with probability 0.9999
+BANDS, BAND_ROWS = 32, 6  # a pair at similarity 0.8 meets in two bands or more with probability 0.999
 _STEP, _POINT = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD1B54A32D192ED03)
 
 
@@ -122,6 +122,21 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select([0, 1]).filter(alike)
 
 
+def _crowded(entries: DataFrame) -> DataFrame:
+    """Entries of buckets that hold more than one, with their number n."""
+    return entries.join(entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "bucket")
+
+
+def _band_pairs(entries: DataFrame) -> DataFrame:
+    """Each text by every pair of the buckets it is left in, so that texts meet where they share two.
+
+    One shared band of texts unlike their leader is mostly a passage that many documents hold.
+    """
+    left = entries.groupBy("node").agg(F.sort_array(F.collect_list("bucket")).alias("b"))  # BANDS buckets at most
+    pairs = "flatten(transform(sequence(1, size(b)), i -> transform(slice(b, i + 1, size(b)), x -> xxhash64(b[i - 1], x))))"
+    return left.select(F.explode(F.expr(pairs)).alias("bucket"), "node")
+
+
 def _smallest(row: Column) -> Column:
     """The smallest (id, text_hash) with an id, else the smallest without."""
     return F.coalesce(F.min(F.when(row["id"].isNotNull(), row)), F.min(row))
@@ -136,9 +151,10 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     classes like others and give class_id only where no other member has an id. Equal texts meet once,
     as one node. Other columns of ``docs`` are not read.
 
-    In every bucket all texts are checked against its smallest one, the leader. Those alike leave the
-    bucket; the rest is checked against its next 4, 16, 64, ... leaders until none is left. So a bucket
-    of n copies costs n checks, and unlike texts that met by chance are still all compared.
+    In every bucket all texts are checked against the one that met most others, the leader, which in a
+    group of edited copies is the original. Those alike leave the bucket. The rest
+    meets again where two bands are shared, and is checked against 4, 16, 64, ... leaders until none is
+    left. So a bucket of n copies costs about n checks.
     """
     shared_dir(docs.sparkSession)
     narrow = docs.select(F.col(id_col).alias("id"), F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))).alias("text_hash"), F.col(text_col).alias("text"))
@@ -146,24 +162,28 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     rows = narrow.mapInArrow(_sketch, f"id {kind}, text_hash bigint, text_key binary, bands array<bigint>").checkpoint()
     texts = rows.groupBy("text_key").agg(_smallest(F.struct("id", "text_hash")).alias("first"), F.min("bands").alias("bands"))
     entries = texts.select("text_key", F.explode("bands").alias("bucket"))
-    crowded = entries.groupBy("bucket").count().where("count > 1").select("bucket")
-    entries = entries.join(crowded, "bucket").checkpoint()
+    entries = _crowded(entries).checkpoint()
     wanted = (entries.select("text_key").distinct().join(texts, "text_key")
               .select("text_key", F.col("first.id").alias("first_id"), F.col("first.text_hash").alias("first_hash")))
     whole = (narrow.join(wanted, F.col("id").eqNullSafe(F.col("first_id")) & (F.col("text_hash") == F.col("first_hash")))
              .groupBy("text_key").agg(F.first("text").alias("text")).checkpoint())
+    central = entries.groupBy("text_key").agg((-F.sum("n")).alias("turn"))
+    entries = entries.select("bucket", "text_key").join(central, "text_key").select("bucket", F.struct("turn", "text_key").alias("node"))
     found, leaders = [], 1
     while not entries.isEmpty():
-        rank = F.row_number().over(Window.partitionBy("bucket").orderBy("text_key"))
-        lead = entries.withColumn("rank", rank).where(F.col("rank") <= leaders).select("bucket", F.col("text_key").alias("leader"))
-        met = entries.join(lead, "bucket").where("leader < text_key")
+        rank = F.row_number().over(Window.partitionBy("bucket").orderBy("node"))
+        lead = entries.withColumn("rank", rank).where(F.col("rank") <= leaders).select("bucket", "node")
+        met = (entries.join(lead.withColumnRenamed("node", "first"), "bucket").where("first < node")
+               .select("bucket", "node", F.col("first.text_key").alias("leader"), F.col("node.text_key").alias("text_key")))
         alike = (met.select("leader", "text_key").distinct().join(whole, "text_key")
                  .join(whole.select(F.col("text_key").alias("leader"), F.col("text").alias("leader_text")), "leader")
                  .select("leader", "text_key", "text", "leader_text")
                  .mapInArrow(_verified, "leader binary, text_key binary").checkpoint())
         found.append(alike)
-        settled = met.join(alike, ["leader", "text_key"]).select("bucket", "text_key").union(lead)
-        entries = entries.join(settled, ["bucket", "text_key"], "left_anti").checkpoint()
+        settled = met.join(alike, ["leader", "text_key"]).select("bucket", "node").union(lead)
+        entries = entries.join(settled, ["bucket", "node"], "left_anti").checkpoint()
+        if leaders == 1:
+            entries = _crowded(_band_pairs(entries)).drop("n").checkpoint()
         leaders *= 4
     links = reduce(DataFrame.unionByName, found) if found else texts.limit(0).select(F.col("text_key").alias("leader"), "text_key")
     classes = connected_components(links, "leader", "text_key").withColumnRenamed("node", "text_key")
