@@ -62,7 +62,6 @@ class AnalyticsConfig:
 
     # Streaming and incremental loads.
     late_after_hours: int = 2
-    dedup_memory_hours: int = 72
 
 
 DEFAULT_CONFIG = AnalyticsConfig()

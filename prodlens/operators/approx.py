@@ -36,10 +36,13 @@ def daily_user_sketches(clean: DataFrame, lg_k: int = DAU_LG_K) -> DataFrame:
     return clean.groupBy(F.to_date("ts").alias("date")).agg(F.hll_sketch_agg("user_id", lg_k).alias("users_sketch"))
 
 
-def approx_daily_active_users(clean: DataFrame, lg_k: int = DAU_LG_K) -> DataFrame:
-    """(date, dau_estimate) for every date with a clean event."""
+def approx_daily_active_users(clean: DataFrame, error: float = 0.01) -> DataFrame:
+    """(date, dau_estimate) for every date with a clean event, within about ``error`` of the true count.
+
+    Registers merge by maximum, so row order and partitioning do not change the estimate.
+    """
     return clean.groupBy(F.to_date("ts").alias("date")).agg(
-        distinct_estimate("user_id", lg_k).alias("dau_estimate")).orderBy("date")
+        F.approx_count_distinct("user_id", error).alias("dau_estimate")).orderBy("date")
 
 
 def approx_funnel(users: DataFrame | None, clean: DataFrame, stages: Sequence[str] | None = None,

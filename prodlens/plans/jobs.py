@@ -97,7 +97,9 @@ def funnel_bottleneck(spark: SparkSession, data_dir: str) -> DataFrame:
 def scoped_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The funnel over the default device scope."""
     i = Inputs(spark, data_dir)
-    scope = prepare.scope_filter(i.users, i.clean)
+    # One row per user and stage goes into the join, so a very active user is no heavier than others.
+    reached = i.clean.where(F.col("event_name").isin(list(i.config.funnel_stages))).select("user_id", "event_name").distinct()
+    scope = prepare.scope_filter(i.users, reached)
     return funnels.funnel(scope.users, scope.events)
 
 
@@ -318,9 +320,14 @@ def recommend_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All recommendations in rule order."""
+    """All recommendations in rule order, also exported as JSON with their evidence nested."""
+    from prodlens.sources.json_export import write_json_records
+    from prodlens.sources.workspace import run_dir
+
     i = Inputs(spark, data_dir, shared=True)
-    return recommend.recommendations(_bottleneck_rec(i), _experiment_rec(i), _adoption_rec(i))
+    rows = recommend.recommendations(_bottleneck_rec(i), _experiment_rec(i), _adoption_rec(i)).checkpoint()
+    write_json_records(recommend.recommendations_document(rows).coalesce(1), run_dir(spark, "recommendations_json"))
+    return rows.orderBy("rule_order")
 
 
 def rice_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -358,13 +365,14 @@ def etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def json_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the funnel as JSON records and read them back with the funnel's types."""
-    from prodlens.sources.json_export import read_json_records, write_json_records
+    """Export the funnel as JSON records, and with the overall figures as one nested report; read the records back."""
+    from prodlens.sources.json_export import read_json_records, write_json_records, write_report
     from prodlens.sources.workspace import run_dir
 
     rows = funnel(spark, data_dir)
     target = run_dir(spark, "funnel_json")
     write_json_records(rows, target)
+    write_report(spark, run_dir(spark, "funnel_report"), funnel=rows, bottleneck=funnel_bottleneck(spark, data_dir))
     return read_json_records(spark, target, rows.schema)
 
 

@@ -1,29 +1,21 @@
 -- Day-30 retention of assistant adopters against non-adopters by whole elapsed days since signup
--- (truncated toward zero). Per user and day, elapsed days run from the first to the last event's
--- value, two neighbouring values at most, so day 30 is reached when it lies between them.
-WITH adopters AS (
-  SELECT DISTINCT user_id FROM {events} WHERE event_name = 'ai_assistant_opened'
-),
-spans AS (
-  SELECT user_id, MIN(timestamp) AS first_ts, MAX(timestamp) AS last_ts
-  FROM {events}
-  GROUP BY user_id, to_date(timestamp)
-),
-retained AS (
-  SELECT DISTINCT s.user_id
-  FROM spans s JOIN {users} u ON s.user_id = u.user_id
-  WHERE timestampdiff(DAY, u.signup_date, s.first_ts) <= 30
-    AND timestampdiff(DAY, u.signup_date, s.last_ts) >= 30
-),
-labelled AS (
-  SELECT CASE WHEN a.user_id IS NOT NULL THEN 'AI adopter' ELSE 'Non-adopter' END AS segment,
-         r.user_id IS NOT NULL AS is_retained
+-- (truncated toward zero). The log is read once, into a row per user and calendar day. A day's events lie
+-- at most two neighbouring elapsed days after signup, so its first and last event tell whether 30 is among them.
+SELECT IF(adopted, 'AI adopter', 'Non-adopter') AS segment,
+       COUNT(*) AS n_users,
+       COUNT_IF(came_back) AS retained_day_30,
+       FLOOR(100D * COUNT_IF(came_back) / COUNT(*) * 100 + 0.5) / 100 AS retention_day_30_pct
+FROM (
+  SELECT u.user_id,
+         COALESCE(BOOL_OR(d.opened), FALSE) AS adopted,
+         COALESCE(BOOL_OR(30 BETWEEN timestampdiff(DAY, u.signup_date, d.first_ts)
+                                 AND timestampdiff(DAY, u.signup_date, d.last_ts)), FALSE) AS came_back
   FROM {users} u
-  LEFT JOIN adopters a ON u.user_id = a.user_id
-  LEFT JOIN retained r ON u.user_id = r.user_id
+  LEFT JOIN (SELECT user_id, MIN(timestamp) AS first_ts, MAX(timestamp) AS last_ts,
+                    BOOL_OR(event_name = 'ai_assistant_opened') AS opened
+             FROM {events} GROUP BY user_id, to_date(timestamp)) d
+    ON d.user_id = u.user_id
+  GROUP BY u.user_id
 )
-SELECT segment, COUNT(*) AS n_users, COUNT_IF(is_retained) AS retained_day_30,
-       FLOOR(100D * COUNT_IF(is_retained) / COUNT(*) * 100 + 0.5) / 100 AS retention_day_30_pct
-FROM labelled
-GROUP BY segment
+GROUP BY adopted
 ORDER BY segment

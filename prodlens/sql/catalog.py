@@ -68,7 +68,7 @@ def run_catalog(spark: SparkSession, names: ViewNames = ViewNames(), labels=None
             rows.append((label, order, True, total, None))
         except Exception as exc:  # each query's failure is its own outcome
             log.warning("query %s failed: %s", label, exc)
-            rows.append((label, order, False, None, f"{type(exc).__name__}: {str(exc).splitlines()[0][:500]}"))
+            rows.append((label, order, False, None, f"{type(exc).__name__}: {exc}"))
     outcomes = literal_table(
         spark, rows, "label string, query_order int, succeeded boolean, total_rows bigint, error string")
     return CatalogRun(outcomes, previews)

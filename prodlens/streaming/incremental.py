@@ -6,8 +6,8 @@ batches in load-time order) and hands every micro-batch to ``process_batch`` thr
 
 1. takes the first copy of each event_id inside the micro-batch, by the same order as the batch
    cleaning (load time, then event time and the other fields);
-2. drops event_ids already decided by an earlier micro-batch, looked up in the *seen* table
-   of the batches inside a memory window of load time (copies arrive at most two days apart);
+2. drops event_ids already decided by an earlier micro-batch, looked up in the *seen* table,
+   which forgets nothing, so a copy is rejected however late it comes;
 3. records every newly decided event_id, kept or rejected, in the *seen* table;
 4. writes the new first copies that pass the validity filters to the *clean* sink, and each
    enabled rollup's contribution (quality counts, daily-user pairs, weekly responder pairs,
@@ -22,7 +22,6 @@ twice. Rollup tables are stored as mergeable per-batch deltas and read back by a
 from __future__ import annotations
 
 import os
-from datetime import timedelta
 from dataclasses import dataclass
 from typing import Iterable
 
@@ -30,6 +29,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from prodlens.config import DEFAULT_CONFIG, AnalyticsConfig
 from prodlens.functions.columns import any_where, count_where
@@ -90,16 +90,16 @@ class IncrementalEvents:
         return self.spark.read.parquet(path).filter(F.col(BATCH) < batch_id)
 
     def _check_order(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Record this micro-batch's load-time range and fail loudly if it starts before rows
+        """Record this micro-batch's load-time range and fail loudly if it reaches into rows
         an earlier micro-batch already processed."""
         span = batch.agg(F.min("loaded_at").alias("min_loaded_at"), F.max("loaded_at").alias("max_loaded_at"),
                          F.count(F.lit(1)).alias("n_rows")).first()
         earlier = self._earlier("progress", batch_id)
         if earlier is not None and span["min_loaded_at"] is not None:
             prev_max = earlier.agg(F.max("max_loaded_at")).first()[0]
-            if prev_max is not None and span["min_loaded_at"] < prev_max:
+            if prev_max is not None and span["min_loaded_at"] <= prev_max:
                 raise ValueError(
-                    f"micro-batch {batch_id} starts at load time {span['min_loaded_at']}, before {prev_max} already "
+                    f"micro-batch {batch_id} starts at load time {span['min_loaded_at']}, not after {prev_max}, already "
                     "processed; the source must deliver whole load batches in load-time order")
         return literal_table(
             self.spark,
@@ -115,12 +115,10 @@ class IncrementalEvents:
         try:
             progress = self._check_order(batch, batch_id)
             firsts = first_copies(batch)
-            recent = self._recent_seen(progress, batch_id)
-            if recent is not None:
-                firsts = firsts.join(recent, "event_id", "left_anti")
+            firsts = firsts.join(self._decided(batch_id), "event_id", "left_anti")
             new = firsts.withColumn(BATCH, F.lit(batch_id)).persist(StorageLevel.MEMORY_AND_DISK)
             try:
-                _write(new.select("event_id", "loaded_at", BATCH), self.layout.path("seen"), [BATCH])
+                _write(new.select("event_id", BATCH), self.layout.path("seen"), [BATCH])
                 kept = new.filter(F.col("user_id").isNotNull() & valid_time(F.col("ts"), cfg))
                 if "clean" in self.outputs:
                     _write(kept.select(*CLEAN_EVENTS_SCHEMA.fieldNames(), BATCH), self.layout.path("clean"), [BATCH])
@@ -153,25 +151,15 @@ class IncrementalEvents:
         finally:
             batch.unpersist()
 
-    def _recent_seen(self, progress: DataFrame, batch_id: int) -> DataFrame | None:
-        """event_ids decided by earlier batches whose loads reach into the memory window.
+    def _decided(self, batch_id: int) -> DataFrame:
+        """Every event_id that an earlier batch decided, however long ago.
 
-        Only those batches' folders are read, so the lookup does not grow with history.
+        The schema is given, as batches of nothing but resends leave no file to infer it from.
         """
-        earlier = self._earlier("progress", batch_id)
-        if earlier is None:
-            return None
-        lo = progress.first()["min_loaded_at"]
-        if lo is None:
-            return None
-        horizon = lo - timedelta(hours=self.config.dedup_memory_hours)
-        ids = [r[BATCH] for r in earlier.filter(F.col("max_loaded_at") >= F.lit(horizon)).select(BATCH).collect()]
-        if not ids:
-            return None
-        root = self.layout.path("seen")
-        paths = [os.path.join(root, f"{BATCH}={i}") for i in sorted(ids)]
-        seen = self.spark.read.option("basePath", root).parquet(*paths)
-        return seen.filter(F.col("loaded_at") >= F.lit(horizon)).select("event_id")
+        path = self.layout.path("seen")
+        if not _exists(self.spark, path):
+            return literal_table(self.spark, [], "event_id string")
+        return self.spark.read.schema(f"event_id string, {BATCH} bigint").parquet(path).filter(F.col(BATCH) < batch_id).select("event_id")
 
     def _write_quality(self, batch: DataFrame, new: DataFrame, batch_id: int) -> None:
         cfg = self.config
@@ -215,7 +203,8 @@ class IncrementalEvents:
         return self.spark.read.parquet(self.layout.path(name))
 
     def clean_events(self) -> DataFrame:
-        return self._read("clean").drop(BATCH)
+        stored = StructType([*CLEAN_EVENTS_SCHEMA.fields, StructField(BATCH, LongType())])
+        return self.spark.read.schema(stored).parquet(self.layout.path("clean")).drop(BATCH)
 
     def quality_by_batch(self) -> DataFrame:
         return self._read("quality").drop(BATCH).orderBy("loaded_at")
