@@ -71,11 +71,12 @@ def bag_signatures(doc: np.ndarray, element: np.ndarray, weight: np.ndarray, n_d
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Columns of the input but the last (the text), then the text's key and its band keys."""
     for batch in batches:
-        keys, bands = [], []
+        keys, bands, sizes = [], [], [np.zeros(0, np.int64)]
         for part in word_chunks(batch.column(batch.num_columns - 1)):
             hashes = part.hashes()
             halves = [segment_hashes(hashes, part.bounds[:-1], part.bounds[1:], base) for base in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)]
             lengths = np.diff(part.bounds).astype(np.uint64)
+            sizes.append(np.maximum(np.diff(part.bounds) - SHINGLE_WORDS + 1, 1))
             keys.append(np.stack([mix(x + lengths) for x in halves], axis=1))
             found = bag_signatures(*weighted_shingles(hashes, part.bounds, SHINGLE_WORDS), part.n_docs, BANDS * BAND_ROWS)
             rows = found.view(np.uint64).reshape(part.n_docs, BANDS, BAND_ROWS)
@@ -85,8 +86,9 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(
             [*batch.columns[:-1],
              pa.FixedSizeBinaryArray.from_buffers(pa.binary(16), batch.num_rows, [None, pa.py_buffer(raw)]).cast(pa.binary()),
-             pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, BANDS), pa.int32()), pa.array(flat))],
-            names=[*batch.schema.names[:-1], "text_key", "bands"])
+             pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, BANDS), pa.int32()), pa.array(flat)),
+             pa.array(np.concatenate(sizes))],
+            names=[*batch.schema.names[:-1], "text_key", "bands", "shingles"])
 
 
 def weighted_jaccard(left: pa.Array, right: pa.Array) -> np.ndarray:
@@ -153,27 +155,29 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     In every bucket all texts are checked against the one that met most others, the leader, which in a
     group of edited copies is the original. Those alike leave the bucket. The rest
-    meets again where two bands are shared, and is checked against 4, 16, 64, ... leaders until none is
+    meets again where two bands are shared, and is checked against 16, 256, ... leaders until none is
     left. So a bucket of n copies costs about n checks.
     """
     shared_dir(docs.sparkSession)
     narrow = docs.select(F.col(id_col).alias("id"), F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))).alias("text_hash"), F.col(text_col).alias("text"))
     kind = docs.schema[id_col].dataType.simpleString()
-    rows = narrow.mapInArrow(_sketch, f"id {kind}, text_hash bigint, text_key binary, bands array<bigint>").checkpoint()
-    texts = rows.groupBy("text_key").agg(_smallest(F.struct("id", "text_hash")).alias("first"), F.min("bands").alias("bands"))
-    entries = texts.select("text_key", F.explode("bands").alias("bucket"))
+    rows = narrow.mapInArrow(_sketch, f"id {kind}, text_hash bigint, text_key binary, bands array<bigint>, shingles bigint").checkpoint()
+    texts = rows.groupBy("text_key").agg(_smallest(F.struct("id", "text_hash")).alias("first"), F.min("bands").alias("bands"), F.min("shingles").alias("shingles"))
+    entries = texts.select("text_key", "shingles", F.explode("bands").alias("bucket"))
     entries = _crowded(entries).checkpoint()
     wanted = (entries.select("text_key").distinct().join(texts, "text_key")
               .select("text_key", F.col("first.id").alias("first_id"), F.col("first.text_hash").alias("first_hash")))
     whole = (narrow.join(wanted, F.col("id").eqNullSafe(F.col("first_id")) & (F.col("text_hash") == F.col("first_hash")))
              .groupBy("text_key").agg(F.first("text").alias("text")).checkpoint())
-    central = entries.groupBy("text_key").agg((-F.sum("n")).alias("turn"))
-    entries = entries.select("bucket", "text_key").join(central, "text_key").select("bucket", F.struct("turn", "text_key").alias("node"))
+    central = entries.groupBy("text_key", "shingles").agg((-F.sum("n")).alias("turn"))
+    entries = entries.select("bucket", "text_key").join(central, "text_key").select("bucket", F.struct("turn", "text_key", "shingles").alias("node"))
+    # Texts whose sizes differ by more cannot be so similar, whatever they share.
+    possible = F.least("first.shingles", "node.shingles") >= SIMILARITY * F.greatest("first.shingles", "node.shingles")
     found, leaders = [], 1
     while not entries.isEmpty():
         rank = F.row_number().over(Window.partitionBy("bucket").orderBy("node"))
         lead = entries.withColumn("rank", rank).where(F.col("rank") <= leaders).select("bucket", "node")
-        met = (entries.join(lead.withColumnRenamed("node", "first"), "bucket").where("first < node")
+        met = (entries.join(lead.withColumnRenamed("node", "first"), "bucket").where("first < node").where(possible)
                .select("bucket", "node", F.col("first.text_key").alias("leader"), F.col("node.text_key").alias("text_key")))
         alike = (met.select("leader", "text_key").distinct().join(whole, "text_key")
                  .join(whole.select(F.col("text_key").alias("leader"), F.col("text").alias("leader_text")), "leader")
@@ -184,7 +188,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
         entries = entries.join(settled, ["bucket", "node"], "left_anti").checkpoint()
         if leaders == 1:
             entries = _crowded(_band_pairs(entries)).drop("n").checkpoint()
-        leaders *= 4
+        leaders *= 16
     links = reduce(DataFrame.unionByName, found) if found else texts.limit(0).select(F.col("text_key").alias("leader"), "text_key")
     classes = connected_components(links, "leader", "text_key").withColumnRenamed("node", "text_key")
     member = texts.select("text_key", "first").join(classes, "text_key", "left").select("text_key", "first", F.coalesce("component", "text_key").alias("component"))
