@@ -51,5 +51,5 @@ def test_adoption_retention_by_hand(spark):
         "user_id string, timestamp timestamp_ntz, event_name string")
     users.createOrReplaceTempView("hand_users")
     log.createOrReplaceTempView("hand_events")
-    rows = run_query(spark, "sql_adoption_retention", ViewNames(users="hand_users", events="hand_events")).collect()
+    rows = run_query(spark, "sql_adoption_retention", ViewNames("hand_")).collect()
     assert [tuple(r) for r in rows] == [("AI adopter", 2, 1, 50.0), ("Non-adopter", 2, 1, 50.0)]
