@@ -3,8 +3,8 @@
 A document is the multiset of its shingles. For every shingle, Poisson processes over dyadic weight
 intervals throw points (time, weight, component); component k of the signature is the earliest point
 that lies below the shingle's weight. Two documents agree on a component with probability equal to
-their weighted Jaccard similarity. Bands of components propose pairs, and the exact weighted Jaccard
-of the whole texts decides them.
+their weighted Jaccard similarity. Bands of components propose pairs, the whole signatures dismiss
+those far from alike, and the exact weighted Jaccard of the whole texts decides the rest.
 """
 
 from __future__ import annotations
@@ -23,7 +23,8 @@ from prodlens.sources.workspace import shared_dir
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-BANDS, BAND_ROWS = 32, 6  # a pair at similarity 0.8 meets in two bands or more with probability 0.999
+BANDS, BAND_ROWS = 32, 6  # a pair at similarity 0.8 meets in a band with probability 0.9999
+MOST_UNEQUAL = 56  # of 192 four-bit digits; a pair at similarity 0.8 has 36 on average, and more than 56 with probability 0.0001
 _STEP, _POINT = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD1B54A32D192ED03)
 
 
@@ -68,10 +69,18 @@ def bag_signatures(doc: np.ndarray, element: np.ndarray, weight: np.ndarray, n_d
     return earliest.reshape(n_docs, size)
 
 
+def _lists(parts: list[np.ndarray], width: int) -> pa.ListArray:
+    flat = np.concatenate(parts).ravel() if parts else np.zeros(0, np.int64)
+    return pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, width), pa.int32()), pa.array(flat))
+
+
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Columns of the input but the last (the text), then the text's key and its band keys."""
+    """Columns of the input but the last (the text), then the text's key, band keys, number of shingles and digits.
+
+    The digits are the low four bits of each component's hash, sixteen to an integer.
+    """
     for batch in batches:
-        keys, bands, sizes = [], [], [np.zeros(0, np.int64)]
+        keys, bands, digits, sizes = [], [], [], [np.zeros(0, np.int64)]
         for part in word_chunks(batch.column(batch.num_columns - 1)):
             hashes = part.hashes()
             halves = [segment_hashes(hashes, part.bounds[:-1], part.bounds[1:], base) for base in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)]
@@ -79,16 +88,17 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sizes.append(np.maximum(np.diff(part.bounds) - SHINGLE_WORDS + 1, 1))
             keys.append(np.stack([mix(x + lengths) for x in halves], axis=1))
             found = bag_signatures(*weighted_shingles(hashes, part.bounds, SHINGLE_WORDS), part.n_docs, BANDS * BAND_ROWS)
-            rows = found.view(np.uint64).reshape(part.n_docs, BANDS, BAND_ROWS)
-            bands.append(mix((mix(rows) * powers(0xC2B2AE3D27D4EB4F, BAND_ROWS)).sum(axis=2) + np.arange(BANDS, dtype=np.uint64)).view(np.int64))
-        flat = np.concatenate(bands).ravel() if bands else np.zeros(0, np.int64)
+            rows = mix(found.view(np.uint64)).reshape(part.n_docs, BANDS, BAND_ROWS)
+            low = (rows & np.uint64(15)).reshape(part.n_docs, -1, 16) << np.arange(0, 64, 4, dtype=np.uint64)
+            digits.append(np.bitwise_or.reduce(low, axis=2).view(np.int64))
+            bands.append(mix((rows * powers(0xC2B2AE3D27D4EB4F, BAND_ROWS)).sum(axis=2) + np.arange(BANDS, dtype=np.uint64)).view(np.int64))
+        lists = [_lists(x, width) for x, width in ((bands, BANDS), (digits, BANDS * BAND_ROWS // 16))]
         raw = np.concatenate(keys).tobytes() if keys else b""
         yield pa.RecordBatch.from_arrays(
             [*batch.columns[:-1],
              pa.FixedSizeBinaryArray.from_buffers(pa.binary(16), batch.num_rows, [None, pa.py_buffer(raw)]).cast(pa.binary()),
-             pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, BANDS), pa.int32()), pa.array(flat)),
-             pa.array(np.concatenate(sizes))],
-            names=[*batch.schema.names[:-1], "text_key", "bands", "shingles"])
+             lists[0], pa.array(np.concatenate(sizes)), lists[1]],
+            names=[*batch.schema.names[:-1], "text_key", "bands", "shingles", "digits"])
 
 
 def weighted_jaccard(left: pa.Array, right: pa.Array) -> np.ndarray:
@@ -124,19 +134,14 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select([0, 1]).filter(alike)
 
 
-def _crowded(entries: DataFrame) -> DataFrame:
-    """Entries of buckets that hold more than one, with their number n."""
-    return entries.join(entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "bucket")
-
-
-def _band_pairs(entries: DataFrame) -> DataFrame:
-    """Each text by every pair of the buckets it is left in, so that texts meet where they share two.
-
-    One shared band of texts unlike their leader is mostly a passage that many documents hold.
-    """
-    left = entries.groupBy("node").agg(F.sort_array(F.collect_list("bucket")).alias("b"))  # BANDS buckets at most
-    pairs = "flatten(transform(sequence(1, size(b)), i -> transform(slice(b, i + 1, size(b)), x -> xxhash64(b[i - 1], x))))"
-    return left.select(F.explode(F.expr(pairs)).alias("bucket"), "node")
+def _may_be_alike(a: Column, b: Column) -> Column:
+    """Whether sizes and signatures leave room for the similarity; texts of too different sizes cannot have it."""
+    unequal = F.lit(0)
+    for i in range(BANDS * BAND_ROWS // 16):
+        x = a["digits"][i].bitwiseXOR(b["digits"][i])
+        any_bit = x.bitwiseOR(F.shiftright(x, 1)).bitwiseOR(F.shiftright(x, 2)).bitwiseOR(F.shiftright(x, 3))
+        unequal = unequal + F.bit_count(any_bit.bitwiseAND(F.lit(0x1111111111111111)))
+    return (F.least(a["shingles"], b["shingles"]) >= SIMILARITY * F.greatest(a["shingles"], b["shingles"])) & (unequal <= MOST_UNEQUAL)
 
 
 def _smallest(row: Column) -> Column:
@@ -154,41 +159,39 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     as one node. Other columns of ``docs`` are not read.
 
     In every bucket all texts are checked against the one that met most others, the leader, which in a
-    group of edited copies is the original. Those alike leave the bucket. The rest
-    meets again where two bands are shared, and is checked against 16, 256, ... leaders until none is
-    left. So a bucket of n copies costs about n checks.
+    group of edited copies is the original. Those alike leave the bucket. The rest is checked against the
+    32 first of the whole bucket, then against the 1024, 32768, ... first of those still left, until none
+    is. So a bucket of n copies costs about n checks.
     """
     shared_dir(docs.sparkSession)
     narrow = docs.select(F.col(id_col).alias("id"), F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))).alias("text_hash"), F.col(text_col).alias("text"))
     kind = docs.schema[id_col].dataType.simpleString()
-    rows = narrow.mapInArrow(_sketch, f"id {kind}, text_hash bigint, text_key binary, bands array<bigint>, shingles bigint").checkpoint()
-    texts = rows.groupBy("text_key").agg(_smallest(F.struct("id", "text_hash")).alias("first"), F.min("bands").alias("bands"), F.min("shingles").alias("shingles"))
-    entries = texts.select("text_key", "shingles", F.explode("bands").alias("bucket"))
-    entries = _crowded(entries).checkpoint()
-    wanted = (entries.select("text_key").distinct().join(texts, "text_key")
-              .select("text_key", F.col("first.id").alias("first_id"), F.col("first.text_hash").alias("first_hash")))
-    whole = (narrow.join(wanted, F.col("id").eqNullSafe(F.col("first_id")) & (F.col("text_hash") == F.col("first_hash")))
+    rows = narrow.mapInArrow(_sketch, f"id {kind}, text_hash bigint, text_key binary, bands array<bigint>, shingles bigint, digits array<bigint>").checkpoint()
+    texts = rows.groupBy("text_key").agg(_smallest(F.struct("id", "text_hash")).alias("first"), *(F.min(x).alias(x) for x in ("bands", "shingles", "digits")))
+    entries = texts.select("text_key", F.explode("bands").alias("bucket"))
+    crowded = entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    # A text has at most one entry for each band.
+    central = entries.join(crowded, "bucket").groupBy("text_key").agg((-F.sum("n")).alias("turn"), F.collect_list("bucket").alias("buckets"))
+    central = central.join(texts.drop("bands"), "text_key").checkpoint()
+    whole = (narrow.join(central.select("text_key", F.col("first.id").alias("first_id"), F.col("first.text_hash").alias("first_hash")),
+                         F.col("id").eqNullSafe(F.col("first_id")) & (F.col("text_hash") == F.col("first_hash")))
              .groupBy("text_key").agg(F.first("text").alias("text")).checkpoint())
-    central = entries.groupBy("text_key", "shingles").agg((-F.sum("n")).alias("turn"))
-    entries = entries.select("bucket", "text_key").join(central, "text_key").select("bucket", F.struct("turn", "text_key", "shingles").alias("node"))
-    # Texts whose sizes differ by more cannot be so similar, whatever they share.
-    possible = F.least("first.shingles", "node.shingles") >= SIMILARITY * F.greatest("first.shingles", "node.shingles")
+    everyone = entries = central.select(F.explode("buckets").alias("bucket"), F.struct("turn", "text_key", "shingles", "digits").alias("node"))
     found, leaders = [], 1
     while not entries.isEmpty():
         rank = F.row_number().over(Window.partitionBy("bucket").orderBy("node"))
-        lead = entries.withColumn("rank", rank).where(F.col("rank") <= leaders).select("bucket", "node")
-        met = (entries.join(lead.withColumnRenamed("node", "first"), "bucket").where("first < node").where(possible)
-               .select("bucket", "node", F.col("first.text_key").alias("leader"), F.col("node.text_key").alias("text_key")))
+        lead = everyone.withColumn("rank", rank).where((F.col("rank") <= 32) & (F.col("rank") > 1)) if leaders == 32 else entries.withColumn("rank", rank).where(F.col("rank") <= leaders)
+        lead = lead.select("bucket", F.col("node").alias("first"))
+        met = (entries.join(lead, "bucket").where((F.col("first.text_key") != F.col("node.text_key")) & _may_be_alike(F.col("first"), F.col("node")))
+               .select("bucket", F.col("first.text_key").alias("leader"), F.col("node.text_key").alias("text_key")).checkpoint())
         alike = (met.select("leader", "text_key").distinct().join(whole, "text_key")
                  .join(whole.select(F.col("text_key").alias("leader"), F.col("text").alias("leader_text")), "leader")
                  .select("leader", "text_key", "text", "leader_text")
                  .mapInArrow(_verified, "leader binary, text_key binary").checkpoint())
         found.append(alike)
-        settled = met.join(alike, ["leader", "text_key"]).select("bucket", "node").union(lead)
-        entries = entries.join(settled, ["bucket", "node"], "left_anti").checkpoint()
-        if leaders == 1:
-            entries = _crowded(_band_pairs(entries)).drop("n").checkpoint()
-        leaders *= 16
+        settled = met.join(alike, ["leader", "text_key"]).select("bucket", "text_key").union(lead.select("bucket", "first.text_key"))
+        entries = entries.withColumn("text_key", F.col("node.text_key")).join(settled, ["bucket", "text_key"], "left_anti").select("bucket", "node").checkpoint()
+        leaders *= 32
     links = reduce(DataFrame.unionByName, found) if found else texts.limit(0).select(F.col("text_key").alias("leader"), "text_key")
     classes = connected_components(links, "leader", "text_key").withColumnRenamed("node", "text_key")
     member = texts.select("text_key", "first").join(classes, "text_key", "left").select("text_key", "first", F.coalesce("component", "text_key").alias("component"))
