@@ -10,6 +10,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,6 +62,26 @@ def test_near_duplicates_match_brute_force(spark):
     assert near_duplicates.near_duplicate_classes(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
 
 
+def test_edited_copies_share_a_class_exactly_where_links_join_them(spark):
+    base, rng = prose(7, 300), random.Random(7)
+    texts = [" ".join(base)]
+    for i in range(120):  # 0 to 29 changed words, so similarities to the original lie on both sides of 0.8
+        copy = list(base)
+        for at in rng.sample(range(300), i % 30):
+            copy[at] = f"edit{i}"
+        texts.append(" ".join(copy))
+    left, right = np.triu_indices(len(texts), 1)
+    column = pa.array(texts)
+    alike = near_duplicates.weighted_jaccard(column.take(pa.array(left)), column.take(pa.array(right))) >= 0.8
+    lowest = np.arange(len(texts))
+    for _ in texts:
+        for i, j in zip(left[alike], right[alike]):
+            lowest[i] = lowest[j] = min(lowest[i], lowest[j])
+    assert 1 < len(set(lowest)) < len(texts)
+    rows = near_duplicates.near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.class_id for r in rows} == dict(enumerate(lowest.tolist()))
+
+
 def test_mix_reaches_targets(spark):
     docs = [(i, " ".join(["w"] * (1 + i % 9)), "abc"[i % 3] if i % 10 else None) for i in range(3000)]
     rows = mixing.mix_sources(spark.createDataFrame(docs, "doc_id bigint, text string, source string"))
