@@ -180,8 +180,8 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     found, leaders = [], 1
     while not entries.isEmpty():
         rank = F.row_number().over(Window.partitionBy("bucket").orderBy("node"))
-        lead = everyone.withColumn("rank", rank).where((F.col("rank") <= 32) & (F.col("rank") > 1)) if leaders == 32 else entries.withColumn("rank", rank).where(F.col("rank") <= leaders)
-        lead = lead.select("bucket", F.col("node").alias("first"))
+        pool, checked = (everyone, 1) if leaders == 32 else (entries, 0)
+        lead = pool.withColumn("rank", rank).where((F.col("rank") <= leaders) & (F.col("rank") > checked)).select("bucket", F.col("node").alias("first"))
         met = (entries.join(lead, "bucket").where((F.col("first.text_key") != F.col("node.text_key")) & _may_be_alike(F.col("first"), F.col("node")))
                .select("bucket", F.col("first.text_key").alias("leader"), F.col("node.text_key").alias("text_key")).checkpoint())
         alike = (met.select("leader", "text_key").distinct().join(whole, "text_key")
