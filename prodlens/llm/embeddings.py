@@ -83,8 +83,21 @@ def _first_shared(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.take_along_axis(left, order, axis=1)
 
 
+def join_groups(lowest: np.ndarray, i: np.ndarray, j: np.ndarray) -> None:
+    """Joins the groups of the linked rows i and j; ``lowest`` holds the lowest row of each row's group."""
+    while True:
+        a, b = lowest[i], lowest[j]
+        apart = a != b
+        if not apart.any():
+            return
+        i, j, a, b = i[apart], j[apart], a[apart], b[apart]
+        np.minimum.at(lowest, np.maximum(a, b), np.minimum(a, b))
+        while (lowest[lowest] != lowest).any():
+            lowest[:] = lowest[lowest]
+
+
 def _links(key: tuple, table: pa.Table) -> pa.Table:
-    """Per vector of a list: the vectors it links with for the first time here, and the lowest linked."""
+    """Per vector of a list: the vectors it links with for the first time here, and the lowest it reaches."""
     number, one, other = (x.as_py() for x in key)
     table = table.sort_by("node").combine_chunks()
     unit = unit_rows(table["vector"].combine_chunks())
@@ -99,7 +112,7 @@ def _links(key: tuple, table: pa.Table) -> pa.Table:
         i, j = rows[i], right[j]
         if one == other:
             i, j = i[i < j], j[i < j]
-        np.minimum.at(lowest, np.maximum(i, j), np.minimum(i, j))
+        join_groups(lowest, i, j)
         first = _first_shared(near[i], near[j])
         here = (table["low"].to_numpy()[0] == first[:, 0]) & (table["high"].to_numpy()[0] == first[:, 1])
         np.add.at(links, i[here], copies[j[here]])

@@ -124,6 +124,18 @@ def test_vector_links_match_brute_force(spark):
     assert found[80].component_id == 0 and all(found[i].n_links == 0 and found[i].kept for i in (900, 901, 902))
 
 
+def test_chains_of_linked_vectors_are_one_component(spark):
+    rng = np.random.default_rng(4)
+    angles = np.concatenate([np.arange(12) * 0.4, 100 + np.arange(9) * 0.3])  # neighbours are linked, others are not
+    planes = np.linalg.qr(rng.normal(size=(16, 4)))[0].T
+    vectors = [np.cos(a) * planes[2 * (a > 50)] + np.sin(a) * planes[2 * (a > 50) + 1] for a in angles]
+    order = rng.permutation(len(vectors))
+    rows = [(int(order[i]), v.tolist()) for i, v in enumerate(vectors)]
+    found = {r.vec_id: r.component_id for r in embeddings.vector_links(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")).collect()}
+    first, second = min(order[:12]), min(order[12:])
+    assert found == {int(v): int(first if i < 12 else second) for i, v in enumerate(order)}
+
+
 def test_toxic_passages(spark):
     docs = [(i, " ".join(prose(i, 30) + (["dreckhead" + "xyz"[i % 3]] if i % 4 == 0 else []))) for i in range(400)]
     frame = spark.createDataFrame(docs, "doc_id bigint, text string")
