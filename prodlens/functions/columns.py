@@ -34,9 +34,15 @@ def pct(num: Column | str, den: Column | str, digits: int | None = 2) -> Column:
     return value if digits is None else round_half_up(value, digits)
 
 
-def count_where(cond: Column) -> Column:
-    """Number of rows where cond is true, as a bigint (0 on an empty group)."""
-    return F.coalesce(F.sum(F.when(cond, F.lit(1)).otherwise(F.lit(0))).cast("bigint"), F.lit(0).cast("bigint"))
+def count_where(cond: Column, weight: Column | None = None) -> Column:
+    """Number of rows where cond is true, as a bigint (0 on an empty group); each row counts ``weight`` times."""
+    one = F.lit(1) if weight is None else weight
+    return F.coalesce(F.sum(F.when(cond, one).otherwise(F.lit(0))).cast("bigint"), F.lit(0).cast("bigint"))
+
+
+def events_in_row(df: DataFrame) -> Column:
+    """How many events a row stands for: ``n_events`` where events are counted up already, else one."""
+    return F.col("n_events") if "n_events" in df.columns else F.lit(1)
 
 
 def any_where(cond: Column) -> Column:
@@ -47,9 +53,9 @@ def any_where(cond: Column) -> Column:
 def with_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """``df`` with the columns of ``one_row`` appended to every row.
 
-    ``one_row`` holds exactly one row, such as an aggregate without grouping keys. Each of its
-    columns becomes a scalar subquery: Catalyst merges the subqueries over the same plan, runs them
-    once and inlines the values, so no join or product is planned, and Spark fails the query
-    rather than multiply rows if the frame ever held more than one row.
+    ``one_row`` holds exactly one row, such as an aggregate without grouping keys. It becomes one
+    scalar subquery that returns a struct, so it runs once, no join or product is planned, and Spark
+    fails the query rather than multiply rows if the frame ever held more than one row.
     """
-    return df.select("*", *[one_row.select(c).scalar().alias(c) for c in one_row.columns])
+    row = one_row.select(F.struct(*one_row.columns).alias("_row")).scalar()
+    return df.select("*", row.alias("_row")).select(*df.columns, "_row.*")

@@ -78,3 +78,40 @@ def approx_time_to_activation(users: DataFrame, clean: DataFrame, quantiles: Seq
         F.posexplode("_h").alias("_i", "hours"), "n_values")
     qmap = F.element_at(F.array(*[F.lit(q) for q in qs]), F.col("_i") + 1)
     return rows.select(qmap.alias("quantile"), "hours", "n_values").orderBy("quantile")
+
+
+def active_users_by_period(sketches: DataFrame) -> DataFrame:
+    """(period, period_start, active_users_estimate) per week and month with an active day.
+
+    Reads only the stored daily sketches; a user active on several days counts once.
+    """
+    parts = [
+        sketches.groupBy(F.trunc("date", unit).alias("period_start")).agg(
+            F.hll_sketch_estimate(F.hll_union_agg("users_sketch")).cast("bigint").alias("active_users_estimate"))
+        .select(F.lit(unit).alias("period"), "period_start", "active_users_estimate")
+        for unit in ("week", "month")
+    ]
+    return parts[0].unionByName(parts[1])
+
+
+def hours_between_stages(users: DataFrame, clean: DataFrame, stages: Sequence[str] | None = None,
+                         accuracy: int = QUANTILE_ACCURACY, config: AnalyticsConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per pair of neighbouring stages: users with both, and quartiles of the hours between their first times.
+
+    Signup happens at signup_date. Hours are negative where the later stage came first.
+    """
+    stages = list(stages or config.funnel_stages)
+    name = F.col("event_name")
+    firsts = clean.filter(name.isin(stages)).groupBy("user_id").agg(
+        *[F.min(F.when(name == s, F.col("ts"))).alias(f"t{i}") for i, s in enumerate(stages)])
+    times = users.select("user_id", "signup_date").join(firsts, "user_id", "left")
+    at = [F.col("signup_date") if s == config.signup_event else F.col(f"t{i}") for i, s in enumerate(stages)]
+    pairs = range(1, len(stages))
+    hours = times.select(*[(F.timestamp_diff("MICROSECOND", at[i - 1], at[i]) / F.lit(3_600_000_000.0)).alias(f"h{i}") for i in pairs])
+    summary = hours.agg(*[F.count(f"h{i}").alias(f"n{i}") for i in pairs],
+                        *[F.percentile_approx(f"h{i}", [0.25, 0.5, 0.75], accuracy).alias(f"q{i}") for i in pairs])
+    return summary.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("pair_order"), F.lit(stages[i - 1]).alias("from_stage"), F.lit(stages[i]).alias("to_stage"),
+                 F.col(f"n{i}").alias("n_users"), F.col(f"q{i}")[0].alias("p25_hours"),
+                 F.col(f"q{i}")[1].alias("median_hours"), F.col(f"q{i}")[2].alias("p75_hours"))
+        for i in pairs])))

@@ -1,7 +1,8 @@
 """KPIs and assistant economics: adoption, reliability proxies, running cost and ROI.
 
-Each result is a one-row DataFrame built from global aggregates; those are combined with
-one-row cross joins, which never multiply data.
+Each result is a one-row DataFrame built from global aggregates, which are attached to each other as
+scalar subqueries. Event counts come from the clean log or from the smaller table of events per user
+and name (``prepare.user_event_counts``).
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prodlens.config import DEFAULT_CONFIG, AnalyticsConfig
-from prodlens.functions.columns import count_where, pct, ratio, round_half_up, with_row
+from prodlens.functions.columns import count_where, events_in_row, pct, ratio, round_half_up, with_row
 from prodlens.operators.retention import dau_average
 
 SIGNUP_NOTE = "Signup conversion is not measured: visits before signup are not in the event log."
@@ -19,7 +20,7 @@ IMPACT_NOTE = "Revenue is all subscription revenue; it is not attributed to the
 
 
 def _event_count(clean: DataFrame, name: str, alias: str) -> DataFrame:
-    return clean.agg(count_where(F.col("event_name") == name).alias(alias))
+    return clean.agg(count_where(F.col("event_name") == name, events_in_row(clean)).alias(alias))
 
 
 def feature_adoption(features: DataFrame) -> DataFrame:
@@ -36,11 +37,11 @@ def feature_adoption(features: DataFrame) -> DataFrame:
 
 def feature_quality(clean: DataFrame, config: AnalyticsConfig = DEFAULT_CONFIG) -> DataFrame:
     """Queries, responses, response rate and rating rate over all clean events."""
-    name = F.col("event_name")
+    name, times = F.col("event_name"), events_in_row(clean)
     return clean.filter(name.isin(config.query_event, config.response_event, config.rating_event)).agg(
-        count_where(name == config.query_event).alias("ai_queries_total"),
-        count_where(name == config.response_event).alias("ai_responses_total"),
-        count_where(name == config.rating_event).alias("_ratings"),
+        count_where(name == config.query_event, times).alias("ai_queries_total"),
+        count_where(name == config.response_event, times).alias("ai_responses_total"),
+        count_where(name == config.rating_event, times).alias("_ratings"),
     ).select(
         "ai_queries_total", "ai_responses_total",
         pct("ai_responses_total", "ai_queries_total", 2).alias("response_rate_pct"),
@@ -87,9 +88,12 @@ def business_impact(features: DataFrame, cost_row: DataFrame, config: AnalyticsC
     )
 
 
-def kpi_summary(users: DataFrame, clean: DataFrame, features: DataFrame,
+def kpi_summary(users: DataFrame, clean: DataFrame, features: DataFrame, counts: DataFrame | None = None,
                 config: AnalyticsConfig = DEFAULT_CONFIG) -> DataFrame:
-    """One row of acquisition, activation, engagement, monetisation and assistant KPIs."""
+    """One row of acquisition, activation, engagement, monetisation and assistant KPIs.
+
+    With ``counts`` (events per user and name) the clean log is only read for the daily users.
+    """
     new_users = users.agg(F.count(F.lit(1)).alias("new_users"))
     flags = features.agg(
         F.count(F.lit(1)).alias("_n"),
@@ -98,7 +102,7 @@ def kpi_summary(users: DataFrame, clean: DataFrame, features: DataFrame,
         count_where(F.col("subscribed")).alias("_subscribed"),
         F.avg(F.when(F.col("ai_adopter"), F.col("ai_query_count"))).alias("_avg_q"),
     )
-    queries = clean.filter(F.col("event_name") == config.query_event).agg(F.count(F.lit(1)).alias("_queries"))
+    queries = _event_count(clean if counts is None else counts, config.query_event, "_queries")
     row = with_row(with_row(with_row(new_users, flags), queries), dau_average(clean))
     adoption = pct("_adopters", "_n", 2)
     return row.select(

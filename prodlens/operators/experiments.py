@@ -104,7 +104,7 @@ def ab_interpretation(ab_row: DataFrame, config: AnalyticsConfig = DEFAULT_CONFI
         significant,
         F.concat(F.lit("Treatment changes activation: "), numbers, F.lit(", a statistically significant result."), caveat),
     ).otherwise(
-        F.concat(F.lit("No reliable difference in activation: "), F.coalesce(numbers, F.lit("the test is undefined")),
+        F.concat(F.lit("No reliable difference in activation: "), F.when(F.col("p_value").isNotNull(), numbers).otherwise(F.lit("the test is undefined")),
                  F.lit(", not statistically significant."), caveat))
     return ab_row.select("absolute_lift_pp", "ci_low_pp", "ci_high_pp", "p_value", "cohens_h",
                          verdict.alias("verdict"), message.alias("message"))

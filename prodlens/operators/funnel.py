@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from prodlens.config import DEFAULT_CONFIG, AnalyticsConfig
-from prodlens.functions.columns import round_half_up
+from prodlens.functions.columns import count_where, round_half_up
 from prodlens.functions.literals import literal_array, literal_table
 
 FUNNEL_COLUMNS = ["stage_order", "stage", "users_reached", "conversion_from_previous_pct", "conversion_from_start_pct"]
@@ -123,14 +123,15 @@ def funnel_by_event_segment(clean: DataFrame, segment: str = "platform", stages:
     if segment not in clean.columns:
         raise ValueError(f"unknown event column {segment!r}")
     stages = list(stages or config.funnel_stages)
-    spark = clean.sparkSession
-    seg_events = clean.filter(F.col(segment).isNotNull()).withColumn("segment", F.col(segment).cast("string"))
-    reached = stage_users(seg_events, stages, ["segment"]).groupBy("segment", "stage").agg(
-        F.count(F.lit(1)).alias("n"))
-    segments = seg_events.select("segment").distinct()
-    grid = _segment_grid(spark, segments, stages)
-    counts = grid.join(reached, ["segment", "stage"], "left").select(
-        "segment", "stage_order", "stage", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("users_reached"))
+    # Events of other names keep their segment in the result, but not their user.
+    stage = F.when(F.col("event_name").isin(stages), F.col("event_name"))
+    reached = clean.filter(F.col(segment).isNotNull()).select(
+        F.col(segment).cast("string").alias("segment"), stage.alias("stage"),
+        F.when(stage.isNotNull(), F.col("user_id")).alias("user_id")).distinct()
+    wide = reached.groupBy("segment").agg(*[count_where(F.col("stage") == s).alias(f"n{i}") for i, s in enumerate(stages)])
+    counts = wide.select("segment", F.inline(F.array(*[
+        F.struct(F.lit(i + 1).alias("stage_order"), F.lit(s).alias("stage"), F.col(f"n{i}").alias("users_reached"))
+        for i, s in enumerate(stages)])))
     return with_conversions(counts, ["segment"]).orderBy("segment", "stage_order")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from prodlens.config import DEFAULT_CONFIG, AnalyticsConfig
-from prodlens.functions.columns import any_where, count_where, round_half_up, with_row
+from prodlens.functions.columns import any_where, count_where, events_in_row, round_half_up, with_row
 
 # Tie-breaking order among copies of one event_id: load time first, then the event's own fields.
 COPY_ORDER = ("loaded_at", "timestamp", "event_name", "user_id", "session_id", "platform", "feature", "experiment_group")
@@ -102,12 +102,22 @@ def user_daily_activity(clean: DataFrame, config: AnalyticsConfig = DEFAULT_CONF
     )
 
 
+def user_event_counts(clean: DataFrame) -> DataFrame:
+    """(user_id, event_name, n_events): how often each user did what.
+
+    The operators that ask whether or how often users did something take this table in place of the
+    clean log. It has a few short rows per user, however long the log is.
+    """
+    return clean.groupBy("user_id", "event_name").agg(F.count(F.lit(1)).alias("n_events"))
+
+
 def user_event_flags(clean: DataFrame, config: AnalyticsConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per user id seen in the clean log: the three ever-did flags and two usage counts.
 
     Only the five relevant event names are read, and the partial aggregate collapses a hot
     account to one row per task before the shuffle.
     """
+    times = events_in_row(clean)
     names = [config.activation_event, config.adoption_event, config.subscription_event,
              config.query_event, config.rating_event]
     name = F.col("event_name")
@@ -118,8 +128,8 @@ def user_event_flags(clean: DataFrame, config: AnalyticsConfig = DEFAULT_CONFIG)
             any_where(name == config.activation_event).alias("activated"),
             any_where(name == config.adoption_event).alias("ai_adopter"),
             any_where(name == config.subscription_event).alias("subscribed"),
-            count_where(name == config.query_event).alias("ai_query_count"),
-            count_where(name == config.rating_event).alias("ai_rating_count"),
+            count_where(name == config.query_event, times).alias("ai_query_count"),
+            count_where(name == config.rating_event, times).alias("ai_rating_count"),
         )
     )
 
@@ -211,9 +221,8 @@ def inject_defects(events: DataFrame, salt: str = "defects", duplicate_rate: flo
     if "ts" in events.columns:
         events = events.withColumnRenamed("ts", "timestamp")
     cols = events.columns
-    base = events.withColumn("_copy", F.lit(0))
-    copies = base.filter(_fault_draw(salt, "dup", F.lit(0)) < duplicate_rate).withColumn("_copy", F.lit(1))
-    rows = base.unionByName(copies)
+    resent = _fault_draw(salt, "dup", F.lit(0)) < duplicate_rate
+    rows = events.withColumn("_copy", F.explode(F.when(resent, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))))
     rows = rows.withColumn("_u", _fault_draw(salt, "user", F.col("_copy"))).withColumn(
         "_t", _fault_draw(salt, "time", F.col("_copy")))
     lowest = rows.agg(F.min("_u").alias("_min_u"), F.min("_t").alias("_min_t"))

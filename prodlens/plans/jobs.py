@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from prodlens.functions.columns import with_row
 from prodlens.operators import economics, experiments, funnel as funnels, prepare, recommend, retention, segments
 from prodlens.plans.inputs import Inputs
+from prodlens.sources.workspace import remove_run_dir, run_dir, shared_dir
 
 
 # Cleaning and derived tables
@@ -67,7 +68,7 @@ def assign_arms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inject_defects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean log with planted resends, missing users and far-future times."""
-    return prepare.inject_defects(Inputs(spark, data_dir, shared=True).clean)
+    return prepare.inject_defects(Inputs(spark, data_dir).clean)
 
 
 # Funnels
@@ -86,7 +87,7 @@ def funnel_by_user_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def funnel_by_event_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The funnel per event platform, signup counted from events."""
-    return funnels.funnel_by_event_segment(Inputs(spark, data_dir, shared=True).clean, "platform")
+    return funnels.funnel_by_event_segment(Inputs(spark, data_dir).clean, "platform")
 
 
 def funnel_bottleneck(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +126,7 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def behavioural_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day-30 retention by adoption and by activation."""
-    i = Inputs(spark, data_dir, shared=True)
+    i = Inputs(spark, data_dir)
     return retention.behavioural_retention(i.features, i.clean, 30)
 
 
@@ -141,19 +142,19 @@ def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-row KPI summary."""
-    i = Inputs(spark, data_dir, shared=True)
-    return economics.kpi_summary(i.users, i.clean, i.features)
+    i = Inputs(spark, data_dir)
+    return i.report(economics.kpi_summary(i.users, i.clean, i.counted_features, i.event_counts))
 
 
 def metrics_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KPI summary with the weekly north-star series nested as an array."""
-    i = Inputs(spark, data_dir, shared=True)
-    kpis = economics.kpi_summary(i.users, i.clean, i.features)
+    i = Inputs(spark, data_dir)
+    kpis = economics.kpi_summary(i.users, i.clean, i.counted_features, i.event_counts)
     series = retention.north_star(i.clean).agg(F.sort_array(F.collect_list(F.struct(
         "week_start", "week", "north_star_wau"))).alias("_s"))
     ordered = F.transform(F.col("_s"), lambda e: F.struct(e["week"].alias("week"), e["week_start"].alias("week_start"),
                                                           e["north_star_wau"].alias("north_star_wau")))
-    return with_row(kpis, series).select(*kpis.columns, ordered.alias("north_star"))
+    return i.report(with_row(kpis, series).select(*kpis.columns, ordered.alias("north_star")))
 
 
 # Assistant economics
@@ -170,21 +171,22 @@ def feature_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assistant running cost."""
-    i = Inputs(spark, data_dir, shared=True)
-    return economics.feature_cost(i.clean, i.features)
+    i = Inputs(spark, data_dir)
+    return i.report(economics.feature_cost(i.event_counts, i.counted_features))
 
 
 def business_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscription revenue against assistant cost."""
-    i = Inputs(spark, data_dir, shared=True)
-    return economics.business_impact(i.features, economics.feature_cost(i.clean, i.features))
+    i = Inputs(spark, data_dir)
+    cost = economics.feature_cost(i.event_counts, i.counted_features)
+    return i.report(economics.business_impact(i.counted_features, cost))
 
 
 def ai_feature_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adoption, reliability proxies and cost in one row."""
-    i = Inputs(spark, data_dir, shared=True)
-    report = with_row(economics.feature_adoption(i.features), economics.feature_quality(i.clean).drop("note"))
-    return with_row(report, economics.feature_cost(i.clean, i.features))
+    i = Inputs(spark, data_dir)
+    report = with_row(economics.feature_adoption(i.counted_features), economics.feature_quality(i.event_counts).drop("note"))
+    return i.report(with_row(report, economics.feature_cost(i.event_counts, i.counted_features)))
 
 
 # Experiment
@@ -237,15 +239,15 @@ def segmentation_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.user_segmentation_features(i.users, i.clean)
 
 
-def _shared_segmentation_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def _stored_segmentation_features(spark: SparkSession, data_dir: str) -> DataFrame:
     # For jobs that read the features more than once (a median or z-score pass, then the rows).
-    i = Inputs(spark, data_dir, shared=True)
-    return segments.user_segmentation_features(i.users, i.clean)
+    shared_dir(spark)
+    return segmentation_features(spark, data_dir).checkpoint()
 
 
 def rule_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five rule-based behavioural tiers."""
-    return segments.rule_segments(_shared_segmentation_features(spark, data_dir))
+    return segments.rule_segments(_stored_segmentation_features(spark, data_dir))
 
 
 def segment_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,7 +257,7 @@ def segment_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Z-scored clustering features."""
-    return segments.standardize_features(_shared_segmentation_features(spark, data_dir))
+    return segments.standardize_features(_stored_segmentation_features(spark, data_dir))
 
 
 def kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -265,7 +267,7 @@ def kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster profiles of the k-means clusters."""
-    seg = _shared_segmentation_features(spark, data_dir)
+    seg = _stored_segmentation_features(spark, data_dir)
     labels = segments.kmeans_segments(segments.standardize_features(seg), 4)
     return segments.cluster_profile(seg, labels)
 
@@ -277,7 +279,7 @@ def cluster_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether clusters separate subscription rates more than the rule tiers."""
-    seg = _shared_segmentation_features(spark, data_dir)
+    seg = _stored_segmentation_features(spark, data_dir)
     labels = segments.kmeans_segments(segments.standardize_features(seg), 4)
     return segments.compare_segmentations(segments.rule_segments(seg), segments.cluster_profile(seg, labels))
 
@@ -290,55 +292,56 @@ def kmeans_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 # Recommendations
 
 def _bottleneck_rec(i: Inputs) -> DataFrame:
-    return recommend.recommend_funnel(funnels.funnel_bottleneck(funnels.funnel(i.users, i.clean)))
+    return recommend.recommend_funnel(funnels.funnel_bottleneck(funnels.funnel(i.users, i.event_counts)))
 
 
 def _experiment_rec(i: Inputs) -> DataFrame:
-    het = experiments.heterogeneity(experiments.segmented_ab(i.users, i.clean, "device"))
-    return recommend.recommend_experiment(experiments.ab_test(i.users, i.clean), het)
+    het = experiments.heterogeneity(experiments.segmented_ab(i.users, i.event_counts, "device"))
+    return recommend.recommend_experiment(experiments.ab_test(i.users, i.event_counts), het)
 
 
 def _adoption_rec(i: Inputs) -> DataFrame:
-    cost = economics.feature_cost(i.clean, i.features)
-    return recommend.recommend_adoption(economics.feature_adoption(i.features),
-                                        economics.business_impact(i.features, cost))
+    cost = economics.feature_cost(i.event_counts, i.counted_features)
+    return recommend.recommend_adoption(economics.feature_adoption(i.counted_features),
+                                        economics.business_impact(i.counted_features, cost))
 
 
 def recommend_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fix the worst funnel step if it converts below 60%."""
-    return _bottleneck_rec(Inputs(spark, data_dir))
+    return recommend.recommend_funnel(funnel_bottleneck(spark, data_dir))
 
 
 def recommend_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll out or hold the onboarding treatment."""
-    return _experiment_rec(Inputs(spark, data_dir, shared=True))
+    i = Inputs(spark, data_dir)
+    return i.report(_experiment_rec(i))
 
 
 def recommend_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep investing in the assistant or improve its discoverability."""
-    return _adoption_rec(Inputs(spark, data_dir, shared=True))
+    i = Inputs(spark, data_dir)
+    return i.report(_adoption_rec(i))
 
 
 def recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """All recommendations in rule order, also exported as JSON with their evidence nested."""
     from prodlens.sources.json_export import write_json_records
-    from prodlens.sources.workspace import run_dir
 
-    i = Inputs(spark, data_dir, shared=True)
-    rows = recommend.recommendations(_bottleneck_rec(i), _experiment_rec(i), _adoption_rec(i)).checkpoint()
+    i = Inputs(spark, data_dir)
+    rows = i.report(recommend.recommendations(_bottleneck_rec(i), _experiment_rec(i), _adoption_rec(i)))
     write_json_records(recommend.recommendations_document(rows).coalesce(1), run_dir(spark, "recommendations_json"))
     return rows.orderBy("rule_order")
 
 
 def rice_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """RICE scores of the initiatives backlog."""
-    i = Inputs(spark, data_dir, shared=True)
+    i = Inputs(spark, data_dir)
     return recommend.rice_score(i.initiatives, i.users, i.clean, experiments.ab_test(i.users, i.clean))
 
 
 def rice_roadmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """RICE ranking of the five standard initiatives."""
-    i = Inputs(spark, data_dir, shared=True)
+    i = Inputs(spark, data_dir)
     return recommend.rice_roadmap(funnels.funnel(i.users, i.clean), experiments.ab_test(i.users, i.clean), i.users)
 
 
@@ -348,7 +351,6 @@ def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write user_daily_activity as CSV to a fresh folder and read it back with declared types."""
     from prodlens.sources import text
     from prodlens.sources.schemas import USER_DAILY_ACTIVITY_SCHEMA
-    from prodlens.sources.workspace import run_dir
 
     target = run_dir(spark, "user_daily_activity_csv")
     text.write_csv(prepare.user_daily_activity(Inputs(spark, data_dir).clean), target)
@@ -358,7 +360,6 @@ def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 def etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the batch ETL into a fresh folder; one row per written table with its row count."""
     from prodlens.plans.etl import run_etl
-    from prodlens.sources.workspace import run_dir
 
     i = Inputs(spark, data_dir)
     return run_etl(spark, i.users, i.raw_events, run_dir(spark, "etl")).tables
@@ -367,7 +368,6 @@ def etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the funnel as JSON records, and with the overall figures as one nested report; read the records back."""
     from prodlens.sources.json_export import read_json_records, write_json_records, write_report
-    from prodlens.sources.workspace import run_dir
 
     rows = funnel(spark, data_dir)
     target = run_dir(spark, "funnel_json")
@@ -381,7 +381,7 @@ def json_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def _register(spark: SparkSession, data_dir: str, prefix: str = ""):
     from prodlens.sql.views import register_views
 
-    i = Inputs(spark, data_dir, shared=True)
+    i = Inputs(spark, data_dir)
     return register_views(spark, i.users, i.clean, i.features, prepare.user_daily_activity(i.clean), prefix)
 
 
@@ -392,15 +392,12 @@ def sql_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return view_counts(spark, _register(spark, data_dir))
 
 
-def sql_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the six labelled SQL queries over the views and report each outcome.
+def _over_etl_tables(spark: SparkSession, data_dir: str, run):
+    """What ``run(spark, view_names)`` returns over views of tables that the batch ETL wrote.
 
-    The batch ETL writes the derived tables once and the views read the written tables, so the
-    six queries share one cleaning of the raw log instead of each repeating it.
+    The six queries so share one cleaning of the raw log. The tables are removed afterwards.
     """
     from prodlens.plans.etl import read_etl_table, run_etl
-    from prodlens.sources.workspace import run_dir
-    from prodlens.sql.catalog import run_catalog
     from prodlens.sql.views import register_views
 
     i = Inputs(spark, data_dir)
@@ -409,7 +406,23 @@ def sql_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     names = register_views(spark, i.users, read_etl_table(spark, out, "clean_events"),
                            read_etl_table(spark, out, "user_features"),
                            read_etl_table(spark, out, "user_daily_activity"))
-    return run_catalog(spark, names).outcomes
+    result = run(spark, names)
+    remove_run_dir(spark, out)
+    return result
+
+
+def sql_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the six labelled SQL queries over the views and report each outcome."""
+    from prodlens.sql.catalog import run_catalog
+
+    return _over_etl_tables(spark, data_dir, run_catalog).outcomes
+
+
+def sql_catalog_previews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All result rows of the six labelled SQL queries in one table."""
+    from prodlens.sql.catalog import result_rows
+
+    return _over_etl_tables(spark, data_dir, result_rows)
 
 
 def _sql(label: str, spark: SparkSession, data_dir: str) -> DataFrame:
@@ -448,8 +461,53 @@ def sql_time_to_activation(spark: SparkSession, data_dir: str) -> DataFrame:
     return _sql("sql_time_to_activation", spark, data_dir)
 
 
+# Faulty rows, experiment guardrails and subscriptions
+
+def quarantine_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the faulty raw events with all their faults to a quarantine table and read it back."""
+    from prodlens.operators.quarantine import faulty_events
+
+    i = Inputs(spark, data_dir)
+    target = run_dir(spark, "quarantine")
+    faulty_events(i.users, i.raw_events).write.parquet(target)
+    return spark.read.parquet(target)
+
+
+def experiment_guardrails(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unanswered assistant queries, response latency and assistant cost per experiment arm."""
+    from prodlens.operators.guardrails import experiment_guardrails as guardrails
+
+    i = Inputs(spark, data_dir)
+    return guardrails(i.users, i.clean)
+
+
+def subscription_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscribers gained, lost and active per month, with revenue."""
+    from prodlens.operators.subscriptions import subscription_churn as churn
+
+    i = Inputs(spark, data_dir)
+    return churn(i.users, i.clean)
+
+
 # Bounded-error counts
 
+def weekly_active_users_from_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly and monthly active users from a stored table of daily user sketches."""
+    from prodlens.operators import approx
+
+    target = run_dir(spark, "daily_user_sketches")
+    approx.daily_user_sketches(Inputs(spark, data_dir).clean).write.parquet(target)
+    return approx.active_users_by_period(spark.read.parquet(target))
+
+
+def funnel_time_between_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles of the hours from each onboarding stage to the next."""
+    from prodlens.operators import approx
+
+    i = Inputs(spark, data_dir)
+    return approx.hours_between_stages(i.users, i.clean)
+
+
 def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily active users from HyperLogLog sketches."""
     from prodlens.operators import approx

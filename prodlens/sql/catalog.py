@@ -11,13 +11,19 @@ from dataclasses import dataclass, field
 from importlib import resources
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
+from prodlens.config import DEFAULT_FUNNEL_STAGES
 from prodlens.sql.views import ViewNames
 from prodlens.functions.literals import literal_table
+from prodlens.sources.workspace import shared_dir
 
 log = logging.getLogger(__name__)
 
+ENGAGEMENT_TIERS = ("Low engagement", "Medium engagement", "High engagement", "Power users")
+
 # Labels in report order, with the file holding each query.
 QUERY_FILES = (
     ("sql_funnel", "funnel.sql"),
@@ -28,6 +34,25 @@ QUERY_FILES = (
     ("sql_time_to_activation", "time_to_activation.sql"),
 )
 PREVIEW_ROWS = 15
+RESULT_SCHEMA = "label string, row_position int, fields array<struct<name: string, text_value: string, number_value: double>>"
+ROW_ORDER = {
+    "sql_cohort_retention": ["cohort_month", "week_number"],
+    "sql_ab_lift": ["experiment_group"],
+    "sql_adoption_retention": ["segment"],
+}
+# A column of names with an order of their own.
+NAME_ORDER = {
+    "sql_funnel": ("stage", DEFAULT_FUNNEL_STAGES),
+    "sql_engagement_quartiles": ("segment", ENGAGEMENT_TIERS),
+}
+
+
+def row_order(label: str) -> list[F.Column]:
+    """What the result rows of a query are numbered by."""
+    if label in NAME_ORDER:
+        column, order = NAME_ORDER[label]
+        return [F.array_position(F.array(*map(F.lit, order)), F.col(column))]
+    return [F.col(c) for c in ROW_ORDER.get(label, [])] or [F.lit(1)]
 
 
 def query_text(label: str, names: ViewNames = ViewNames()) -> str:
@@ -72,3 +97,31 @@ def run_catalog(spark: SparkSession, names: ViewNames = ViewNames(), labels=None
     outcomes = literal_table(
         spark, rows, "label string, query_order int, succeeded boolean, total_rows bigint, error string")
     return CatalogRun(outcomes, previews)
+
+
+def _as_fields(rows: DataFrame) -> list[F.Column]:
+    """Each column as (name, text_value, number_value)."""
+    fields = []
+    for f in rows.schema.fields:
+        text = isinstance(f.dataType, StringType)
+        fields.append(F.struct(
+            F.lit(f.name).alias("name"), (F.col(f.name) if text else F.lit(None).cast("string")).alias("text_value"),
+            (F.lit(None) if text else F.col(f.name)).cast("double").alias("number_value")))
+    return fields
+
+
+def result_rows(spark: SparkSession, names: ViewNames = ViewNames()) -> DataFrame:
+    """(label, row_position, fields) for every row that the labelled queries return.
+
+    A failing query is logged and adds no rows.
+    """
+    shared_dir(spark)
+    out = literal_table(spark, [], RESULT_SCHEMA)
+    for label, _ in QUERY_FILES:
+        try:
+            rows = run_query(spark, label, names)
+            position = F.row_number().over(Window.orderBy(*row_order(label)))
+            out = out.unionByName(rows.select(F.lit(label).alias("label"), position.alias("row_position"), F.array(*_as_fields(rows)).alias("fields")).checkpoint())
+        except Exception as exc:  # the other queries still run
+            log.warning("query %s failed: %s", label, exc)
+    return out
