@@ -16,7 +16,9 @@ batches in load-time order) and hands every micro-batch to ``process_batch`` thr
 Every write goes to a folder keyed by the micro-batch id and replaces it, and lookups only read
 earlier batch ids. When a stopped query restarts, Structured Streaming replays the unfinished
 batch id with the same input, so the replay rewrites the same folders: no row is lost or written
-twice. Rollup tables are stored as mergeable per-batch deltas and read back by aggregation.
+twice. Rollup tables are stored as mergeable per-batch deltas. Every few batches the deltas of daily
+activity and user features are merged by key into a new version of a stored table, so reading them
+costs one version and the few batches after it, not the whole history.
 """
 
 from __future__ import annotations
@@ -40,6 +42,15 @@ from prodlens.functions.literals import literal_table
 
 OUTPUTS = ("clean", "quality", "dau", "north_star", "user_days", "user_flags")
 BATCH = "batch_id"
+MERGE_EVERY = 16  # batches between two versions of the merged tables
+
+# Keys and values of the merged tables, and how the values of one key add up.
+MERGED = {
+    "user_days": ("user_id string, date date, session_id string", {"n_events bigint": F.sum, "ai_events bigint": F.sum}),
+    "user_flags": ("user_id string", {
+        "activated boolean": F.max, "ai_adopter boolean": F.max, "subscribed boolean": F.max,
+        "ai_query_count bigint": F.sum, "ai_rating_count bigint": F.sum}),
+}
 
 
 @dataclass(frozen=True)
@@ -72,7 +83,7 @@ class IncrementalEvents:
     """Cleans a stream of raw events batch by batch and maintains the enabled rollups."""
 
     def __init__(self, spark: SparkSession, root: str, outputs: Iterable[str] = ("clean",),
-                 config: AnalyticsConfig = DEFAULT_CONFIG):
+                 config: AnalyticsConfig = DEFAULT_CONFIG, merge_every: int = MERGE_EVERY):
         unknown = set(outputs) - set(OUTPUTS)
         if unknown:
             raise ValueError(f"unknown outputs {sorted(unknown)}; choose from {OUTPUTS}")
@@ -80,6 +91,8 @@ class IncrementalEvents:
         self.layout = StreamLayout(root)
         self.outputs = tuple(outputs)
         self.config = config
+        self.merge_every = merge_every
+        self._own_versions: dict[str, list[str]] = {name: [] for name in MERGED}
 
     # ---- state lookups -------------------------------------------------------------------
 
@@ -146,6 +159,10 @@ class IncrementalEvents:
                         count_where(name == cfg.rating_event).alias("ai_rating_count"))
                     _write(delta.withColumn(BATCH, F.lit(batch_id)), self.layout.path("user_flags"), [BATCH])
                 _write(progress, self.layout.path("progress"), [BATCH])
+                if (batch_id + 1) % self.merge_every == 0:
+                    for name in MERGED:
+                        if name in self.outputs:
+                            self._merge(name, batch_id)
             finally:
                 new.unpersist()
         finally:
@@ -179,6 +196,41 @@ class IncrementalEvents:
             "n_missing_user", "n_null_time", "n_invalid_time", "n_late", F.lit(batch_id).alias(BATCH))
         _write(rows, self.layout.path("quality"), [BATCH])
 
+    # ---- merged tables ---------------------------------------------------------------------
+
+    def _version(self, name: str, before: int | None) -> int:
+        """The newest completely written version, named for the last batch in it; -1 without any."""
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.layout.path(f"{name}_merged"))
+        fs = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        found = [int(x.getPath().getName()) for x in fs.listStatus(folder)] if fs.exists(folder) else []
+        whole = [v for v in found if (before is None or v < before) and _exists(self.spark, self.layout.path(f"{name}_merged/{v}/_SUCCESS"))]
+        return max(whole, default=-1)
+
+    def _current(self, name: str, upto: int | None = None) -> DataFrame:
+        """One row per key: the newest version (older than ``upto``) and the batches after it, up to ``upto``."""
+        keys, values = MERGED[name]
+        schema = ", ".join([keys, *values])
+        version = self._version(name, upto)
+        rows = self.spark.read.schema(f"{schema}, {BATCH} bigint").parquet(self.layout.path(name)).filter(F.col(BATCH) > version)
+        if upto is not None:
+            rows = rows.filter(F.col(BATCH) <= upto)
+        rows = rows.drop(BATCH)
+        if version >= 0:
+            rows = rows.unionByName(self.spark.read.schema(schema).parquet(self.layout.path(f"{name}_merged/{version}")))
+        return rows.groupBy(*[k.split()[0] for k in keys.split(", ")]).agg(
+            *[add(v.split()[0]).alias(v.split()[0]) for v, add in values.items()])
+
+    def _merge(self, name: str, batch_id: int) -> None:
+        """Write the version that ends with this batch; a replayed batch writes the same one again."""
+        path = self.layout.path(f"{name}_merged/{batch_id}")
+        self._current(name, batch_id).write.mode("overwrite").parquet(path)
+        own = self._own_versions[name]
+        if path not in own:
+            own.append(path)
+        if len(own) > 2:  # the one before stays for readers that have just begun
+            old = self.spark._jvm.org.apache.hadoop.fs.Path(own.pop(0))
+            old.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(old, True)
+
     # ---- running the stream --------------------------------------------------------------
 
     def start(self, events: DataFrame, available_now: bool = True, query_name: str | None = None) -> StreamingQuery:
@@ -221,16 +273,13 @@ class IncrementalEvents:
                              "north_star_wau").orderBy("week_start")
 
     def user_daily_activity(self) -> DataFrame:
-        return self._read("user_days").groupBy("user_id", "date").agg(
+        return self._current("user_days").groupBy("user_id", "date").agg(
             F.sum("n_events").cast("bigint").alias("n_events"),
             F.countDistinct("session_id").alias("n_sessions"),
             F.sum("ai_events").cast("bigint").alias("ai_events"))
 
     def user_features(self, users: DataFrame) -> DataFrame:
-        flags = self._read("user_flags").groupBy("user_id").agg(
-            F.max("activated").alias("activated"), F.max("ai_adopter").alias("ai_adopter"),
-            F.max("subscribed").alias("subscribed"), F.sum("ai_query_count").alias("ai_query_count"),
-            F.sum("ai_rating_count").alias("ai_rating_count"))
+        flags = self._current("user_flags")
         joined = users.join(flags, "user_id", "left")
         return joined.select(
             *[F.col(c) for c in users.columns],

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
+from prodlens.operators import prepare
 from prodlens.operators.approx import approx_daily_active_users
 from prodlens.sql.catalog import run_query
 from prodlens.sql.views import ViewNames
@@ -53,3 +55,21 @@ def test_adoption_retention_by_hand(spark):
     log.createOrReplaceTempView("hand_events")
     rows = run_query(spark, "sql_adoption_retention", ViewNames("hand_")).collect()
     assert [tuple(r) for r in rows] == [("AI adopter", 2, 1, 50.0), ("Non-adopter", 2, 1, 50.0)]
+
+
+def test_merged_tables_equal_the_batch_tables_after_a_stop_and_a_replay(spark, tmp_path):
+    rng = random.Random(3)
+    names = ["onboarding_completed", "ai_assistant_opened", "ai_query_submitted", "app_opened"]
+    log = [(f"e{rng.randint(0, 150)}", rng.choice(["u", "v", "w", None]), START + dt.timedelta(hours=rng.randint(0, 90)), rng.choice(names),
+            f"s{rng.randint(0, 5)}", None, None, None, START + dt.timedelta(hours=100 + load)) for load in range(7) for _ in range(30)]
+    outputs = ["clean", "user_days", "user_flags"]
+    for run in (range(0, 4), range(3, 7)):  # stopped after batch 3, which comes again
+        pipeline = IncrementalEvents(spark, str(tmp_path / "state"), outputs, merge_every=2)
+        for number in run:
+            pipeline.process_batch(spark.createDataFrame([x for x in log if x[-1] == START + dt.timedelta(hours=100 + number)], EVENT), number)
+    assert pipeline._version("user_days", None) == 5
+    users = spark.createDataFrame([(u,) for u in "uvwx"], "user_id string")
+    clean = prepare.clean_events(spark.createDataFrame(log, EVENT))
+    for stored, whole in ((pipeline.clean_events(), clean), (pipeline.user_daily_activity(), prepare.user_daily_activity(clean)),
+                          (pipeline.user_features(users), prepare.user_features(users, clean))):
+        assert sorted(map(str, stored.select(whole.columns).collect())) == sorted(map(str, whole.collect()))
