@@ -36,10 +36,13 @@ _SPACE_RUN = re.compile(r" \s")
 class WordIds(dict):
     """Token ids, as little-endian 32-bit bytes, of a word with a space before it; filled on demand."""
 
-    def __init__(self, ranks_file: str) -> None:
+    def __init__(self, tokenizer_file: str) -> None:
         import tiktoken
+        from tokenizers import Tokenizer
 
-        with open(ranks_file, "rb") as lines:
+        self._tokenizer = Tokenizer.from_file(tokenizer_file)
+        self._added = re.compile("|".join(re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()) or r"(?!)")
+        with open(os.path.splitext(tokenizer_file)[0] + ".tiktoken", "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self._encode = tiktoken.Encoding("ranks", pat_str=SPLITS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
@@ -54,7 +57,12 @@ class WordIds(dict):
         return ids
 
     def text(self, text: str) -> bytes:
-        """Ids of a whole text. A space before a word always starts a token, so words stand alone."""
+        """Ids of a whole text. A space before a word always starts a token, so words stand alone.
+
+        The ranks do not hold the tokens added to the vocabulary, so texts with one go to the tokenizer itself.
+        """
+        if self._added.search(text):
+            return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         if _SPACE_RUN.search(text):
             return self.plain(text)
         first, *words = text.split(" ")
@@ -64,9 +72,9 @@ class WordIds(dict):
         return self.plain(first) + b"".join(map(self.__getitem__, words))
 
 
-def _pieces(ranks_file: str, capacity: int):
+def _pieces(tokenizer_file: str, capacity: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(ranks_file)
+        words = WordIds(tokenizer_file)
         end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
         for batch in batches:
             row, piece, start, length, crc = [], [], [], [], []
@@ -108,7 +116,7 @@ def best_fit_runs(counts: dict[int, int], capacity: int) -> list[tuple[int, int,
     return runs
 
 
-def pack_documents(docs: DataFrame, ranks_file: str, capacity: int = CAPACITY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per piece of a document: id, piece, start, length, ids_crc32, sequence_id and offset.
 
     A null or empty text is the end token alone. Only documents longer than ``capacity`` are cut: into
@@ -119,7 +127,7 @@ def pack_documents(docs: DataFrame, ranks_file: str, capacity: int = CAPACITY, i
     shared_dir(spark)
     kind = docs.schema[id_col].dataType.simpleString()
     pieces = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        _pieces(ranks_file, capacity), f"id {kind}, piece int, start bigint, length bigint, ids_crc32 bigint")
+        _pieces(tokenizer_file, capacity), f"id {kind}, piece int, start bigint, length bigint, ids_crc32 bigint")
     # Ranks within a length are dealt by shares, so that a length held by very many documents is split.
     pieces = pieces.withColumn("share", F.pmod(F.xxhash64("id", "piece", "ids_crc32"), F.lit(SHARES))).checkpoint()
     shares = pieces.groupBy("length", "share").agg(F.count("*").alias("n"))
@@ -140,5 +148,5 @@ def pack_documents(docs: DataFrame, ranks_file: str, capacity: int = CAPACITY, i
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in sequences of 1024 tokens, with the vocabulary in the folder TOKENIZER_DIR."""
-    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return pack_documents(spark.read.parquet(f"{data_dir}/documents.parquet"), ranks)
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return pack_documents(spark.read.parquet(f"{data_dir}/documents.parquet"), tokenizer)

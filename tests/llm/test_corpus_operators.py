@@ -95,8 +95,8 @@ def test_token_ids_are_those_of_the_tokenizer():
 
     folder = os.environ["TOKENIZER_DIR"]
     whole = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    words = packing.WordIds(os.path.join(folder, "byte_bpe_50k.tiktoken"))
-    for text in ["", " ", "a", " a b ", "a  b", "x \n\n y", "it's é ñ 12,5\t z", "end \n", "end  ", "\n a", "a  b", "<|x|> 日本 語"]:
+    words = packing.WordIds(os.path.join(folder, "byte_bpe_50k.json"))
+    for text in ["", " ", "a", " a b ", "a  b", "x \n\n y", "it's é ñ 12,5\t z", "end \n", "end  ", "\n a", "a  b", "<|x|> 日本 語", "a <|endoftext|> b", "a<|endoftext|>"]:
         assert np.frombuffer(words.text(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
 
 
