@@ -1,8 +1,8 @@
 """Toxic passages as maximum-scoring segments of token log-odds.
 
-Each word has log-odds of standing in a toxic text. Dirichlet priors shrink them towards those of the
-word's first letters, and those towards the share of toxic texts, so an unseen form of a known insult
-still counts. A linear scan adds the scores up and starts again where the sum falls to zero; the peak of
+Each word has log-odds of standing in a toxic text. Dirichlet priors shrink them towards those of
+other words with the same first letters, and those towards the share of toxic texts, so an unseen form of a
+known insult still counts. Only log-odds that are significant count. A linear scan adds the scores up and starts again where the sum falls to zero; the peak of
 each run is a passage. An extreme-value law for the peaks of clean texts says how likely a text of that length
 shows such a passage by chance, and a logistic curve turns that into a probability.
 """
@@ -16,7 +16,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 FIT_ROWS = 50_000  # labelled documents that a model is fitted on, at most
@@ -88,6 +88,33 @@ def _logistic(x: np.ndarray, y: np.ndarray, n: np.ndarray) -> tuple[float, float
     return float(beta[0]), float(beta[1])
 
 
+def _telling(counts: DataFrame, share: float) -> DataFrame:
+    """(node, odds) of the words (ending in $) and stems that surely stand in toxic texts more often than any text.
+
+    ``counts`` has the toxic texts and all texts of each word. The prior of a word comes from the other words of
+    its stems, longest stem first, and at last from ``share``. So no text counts twice for one word.
+    """
+    sizes = sorted(STEMS)
+    for i, size in enumerate(sizes):  # the shortest stem deals out the words for all windows
+        stem = Window.partitionBy(*[f"stem{x}" for x in sizes[: i + 1]])
+        counts = counts.withColumn(f"stem{size}", F.substring("word", 1, size))
+        counts = counts.withColumn(f"toxic{size}", F.sum("toxic").over(stem)).withColumn(f"n{size}", F.sum("n").over(stem))
+    # A word shorter than a stem is alone in it, and leaves the prior as it is.
+    levels = [(F.when(F.length("word") >= x, F.col(f"stem{x}")), F.col(f"toxic{x}"), F.col(f"n{x}")) for x in sizes]
+    levels.append((F.concat("word", F.lit("$")), F.col("toxic"), F.col("n")))
+    above, nodes = F.lit(share), []
+    for i, (name, k, m) in enumerate(levels):
+        likely = (k + PRIOR * above) / (m + PRIOR)
+        odds = F.log(likely / (1 - likely)) - math.log(share / (1 - share))
+        spread = F.sqrt(1 / (k + PRIOR * above) + 1 / (m - k + PRIOR * (1 - above)))
+        nodes.append(F.struct(name.alias("node"), odds.alias("odds"), (odds - SURE * spread > DRIFT).alias("sure")))
+        if name is not levels[-1][0]:
+            _, inner_k, inner_m = levels[i + 1]
+            counts = counts.withColumn(f"above{i}", (k - inner_k + PRIOR * above) / (m - inner_m + PRIOR))
+            above = F.col(f"above{i}")
+    return counts.select(F.explode(F.array(*nodes)).alias("found")).where("found.sure and found.node is not null").select("found.node", "found.odds").distinct()
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", rows: int = FIT_ROWS) -> ToxicityModel:
     """A model of ``labels`` (id, 0 or 1) on at most ``rows`` labelled documents, chosen by a hash of the id.
 
@@ -97,27 +124,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic")).where("id is not null and toxic is not null").groupBy("id").agg(F.max("toxic").alias("toxic"))
     known = known.orderBy(F.xxhash64("id"), "id").limit(rows)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(known), "id")
-    words = texts.select("toxic", F.explode(F.array_distinct(F.concat(F.split(F.lower(F.coalesce("text", F.lit(""))), r"[\s\p{Punct}]+"), F.array(F.lit(""))))).alias("word"))
-    counts = words.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n"))
-    nodes = F.array_distinct(F.filter(F.array(F.concat("word", F.lit("$")), *[F.substring("word", 1, n) for n in STEMS], F.lit("")), lambda x: F.length(x) != 1))
-    counts = counts.where("word = '' or length(word) >= 4").select(F.explode(F.when(F.col("word") == "", F.array(F.lit(""))).otherwise(F.filter(nodes, lambda x: x != ""))).alias("node"), "toxic", "n")
-    counts = counts.groupBy("node").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n")).where("node = '' or toxic >= 3 and toxic >= 0.2 * n")
-    table = {r.node: (r.toxic, r.n) for r in counts.collect()}  # bounded by the words of ``rows`` documents
-    toxic, n = table.pop("", (0, 0))
+    words = texts.select("toxic", F.explode(F.array_distinct(F.split(F.lower("text"), r"[\s\p{Punct}]+"))).alias("word"))
+    total = texts.agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")).first()
+    toxic, n = total.toxic or 0, total.n
     share = (toxic + 0.5) / (n + 1)
     model = ToxicityModel({}, curve=(0.0, math.log(share / (1 - share))))
     if not 0 < toxic < n:
         return model
-    likely: dict[str, float] = {}
-    for node in sorted(table, key=lambda x: (x.endswith("$"), len(x))):  # stems before words
-        bare = node.rstrip("$")
-        above = next((likely[bare[:k]] for k in STEMS if (k < len(bare) or node.endswith("$")) and bare[:k] in likely), share)
-        k, m = table[node]
-        likely[node] = (k + PRIOR * above) / (m + PRIOR)
-        odds = math.log(likely[node] / (1 - likely[node])) - math.log(share / (1 - share))
-        spread = math.sqrt(1 / (k + PRIOR * above) + 1 / (m - k + PRIOR * (1 - above)))
-        if odds - SURE * spread > DRIFT:
-            model.lexicon[node] = odds
+    counts = words.where("word != ''").groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n"))
+    model.lexicon = {r.node: r.odds for r in _telling(counts, share).collect()}
     seen = texts.select("toxic", "text").mapInArrow(_peaks(model), "toxic int, words bigint, best double")
     level = seen.groupBy("toxic", F.round("best", 1).alias("best"), F.floor(F.log2(F.col("words") + 1)).alias("size")).agg(F.count("*").alias("n"), F.sum("words").alias("words"), F.sum(F.exp("best") * (F.col("best") > 0).cast("int")).alias("rate")).collect()
     clean = [r for r in level if not r.toxic]

@@ -145,6 +145,15 @@ def test_toxic_passages(spark):
     assert toxicity.passages(np.array([-1, 2, 1, -1, -5, 3.0])) == [(1, 3, 3.0), (5, 6, 3.0)]
 
 
+def test_short_and_rare_toxic_words_count(spark):
+    # Made-up insults: "zok" has three letters; "quimble" stands in 150 texts, of which 15 % are toxic, against 1 % of all.
+    docs = [(i, " ".join(prose(i, 12) + ["zok"] * (i < 20) + ["quimble"] * (20 <= i < 43 or 1000 <= i < 1127)), int(i < 43)) for i in range(4300)]
+    frame = spark.createDataFrame(docs, "doc_id bigint, text string, toxic int")
+    model = toxicity.fit_toxicity(frame.drop("toxic"), frame.drop("text"))
+    assert {"zok$", "quimble$"} <= set(model.lexicon)
+    assert model.score("a zok b")[0] > 0.5 > model.score("a b")[0]
+
+
 @pytest.mark.parametrize("damage", [lambda b, cut: b[:cut] + b"#" * 40 + b[cut + 40 :], lambda b, cut: b[:cut] + b[cut + 25 :]])
 def test_archives_survive_damage(spark, tmp_path, damage):
     pages = [(i, f"http://x/{i}", "same page " * 20 if i % 5 == 0 else f"page {i} é") for i in range(30)] + [(31, None, None)]
