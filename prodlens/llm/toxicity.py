@@ -2,9 +2,9 @@
 
 Each word has log-odds of standing in a toxic text. Dirichlet priors shrink them towards those of
 other words with the same first letters, and those towards the share of toxic texts, so an unseen form of a
-known insult still counts. Only log-odds that are significant count. A linear scan adds the scores up and starts again where the sum falls to zero; the peak of
-each run is a passage. An extreme-value law for the peaks of clean texts says how likely a text of that length
-shows such a passage by chance, and a logistic curve turns that into a probability.
+known insult still counts. Only log-odds that are significant count. A linear scan finds all segments whose
+score no longer or shorter one exceeds; these are the passages. An extreme-value law for those of clean texts says
+how likely a text of that length shows such a passage by chance, and a logistic curve turns that into a probability.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ STEMS = (6, 5, 4)
 PRIOR = 10.0
 SURE = 3.5  # standard deviations by which log-odds must exceed those of any text
 DRIFT = 0.5  # taken off for every word, so that a passage ends where nothing toxic follows
+BY_CHANCE = 0.05  # a passage is toxic if fewer clean texts of that length have one like it
 CACHED = 300_000
 
 
@@ -43,14 +44,21 @@ class _Scores(dict):
 
 
 def passages(scores: np.ndarray) -> list[tuple[int, int, float]]:
-    """(first word, end, score) of every maximum-scoring segment, in one linear scan."""
-    if not len(scores) or scores.max() <= 0:
-        return []
-    total = np.cumsum(scores)
-    height = total - np.minimum(np.minimum.accumulate(total), 0)
-    up = np.flatnonzero(np.diff(height > 0, prepend=False, append=False)).reshape(-1, 2)
-    peaks = [(int(a), int(a + height[a:b].argmax())) for a, b in up]
-    return [(a, at + 1, float(height[at])) for a, at in peaks]
+    """(first word, end, score) of all maximal scoring segments, in linear time (Ruzzo and Tompa)."""
+    total = np.concatenate([[0.0], np.cumsum(scores)])
+    found: list[tuple[int, int, float, float, int]] = []  # first, end, sums before and after, nearest earlier one that starts lower
+    for at in np.flatnonzero(scores > 0).tolist():
+        first, low, high, lower = at, float(total[at]), float(total[at + 1]), len(found) - 1
+        while True:
+            while lower >= 0 and found[lower][2] >= low:
+                lower = found[lower][4]
+            if lower < 0 or found[lower][3] >= high:
+                break
+            first, _, low, _, before = found[lower]
+            del found[lower:]
+            lower = before
+        found.append((first, at + 1, low, high, lower))
+    return [(first, end, high - low) for first, end, low, high, _ in found]
 
 
 @dataclass
@@ -63,7 +71,7 @@ class ToxicityModel:
     _scores: _Scores | None = field(default=None, repr=False)
 
     def passages(self, text: str | None) -> tuple[int, list[tuple[int, int, float]]]:
-        """Number of words, and the toxic passages."""
+        """Number of words, and all passages that score above zero."""
         self._scores = self._scores or _Scores(self.lexicon)
         words = (text or "").split()
         return len(words), passages(np.fromiter(map(self._scores.__getitem__, words), float, len(words)))
@@ -72,10 +80,12 @@ class ToxicityModel:
         """-log of the probability that a clean text has a passage of this score; 0 without one."""
         return -math.log(-math.expm1(-max(words * self.chance * math.exp(-best), 1e-20))) if best > 0 else 0.0
 
-    def score(self, text: str | None) -> tuple[float, int]:
+    def score(self, text: str | None) -> tuple[float, list[tuple[int, int, float]]]:
+        """Probability that the text is toxic, and the passages that a clean text would hardly have."""
         words, found = self.passages(text)
         slope, level = self.curve
-        return 1 / (1 + math.exp(-level - slope * self.surprise(words, max((x[2] for x in found), default=0.0)))), len(found)
+        score = 1 / (1 + math.exp(-level - slope * self.surprise(words, max((x[2] for x in found), default=0.0))))
+        return score, [x for x in found if self.surprise(words, x[2]) > -math.log(BY_CHANCE)]
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, n: np.ndarray) -> tuple[float, float]:
@@ -152,14 +162,17 @@ def _peaks(model: ToxicityModel):
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
-    """``docs`` with toxicity: struct of score (0 to 1) and n_passages, replacing a column of that name.
+    """``docs`` with toxicity: struct of score (0 to 1), n_passages and passages, replacing a column of that name.
 
+    Passages have start, end (exclusive) and score; positions count the words between white space from 0.
     Null and empty texts get the score of a text without toxic passages. Every row is scored by itself.
     """
     def run(text: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([model.score(x) for x in text], columns=["score", "n_passages"])
+        scored = [model.score(x) for x in text]
+        return pd.DataFrame({"score": [x for x, _ in scored], "n_passages": [len(p) for _, p in scored],
+                             "passages": [[{"start": a, "end": b, "score": s} for a, b, s in p] for _, p in scored]})
 
-    return docs.withColumn("toxicity", F.pandas_udf(run, "score double, n_passages int")(text_col))
+    return docs.withColumn("toxicity", F.pandas_udf(run, "score double, n_passages int, passages array<struct<start:int,end:int,score:double>>")(text_col))
 
 
 def held_out(id_col: str = "doc_id"):
@@ -168,8 +181,8 @@ def held_out(id_col: str = "doc_id"):
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Toxicity score and verdict of every document."""
+    """Toxicity score, verdict and toxic passages of every document."""
     docs, labels = (spark.read.parquet(f"{data_dir}/{t}.parquet") for t in ("documents", "labels"))
     model = fit_toxicity(docs, labels.where(~held_out()))
     scored = score_toxicity(docs.select("doc_id", "text"), model)
-    return scored.select("doc_id", held_out().alias("held_out"), F.col("toxicity.score").alias("score"), (F.col("toxicity.score") >= 0.5).cast("int").alias("predicted"), "toxicity.n_passages")
+    return scored.select("doc_id", held_out().alias("held_out"), F.col("toxicity.score").alias("score"), (F.col("toxicity.score") >= 0.5).cast("int").alias("predicted"), "toxicity.n_passages", "toxicity.passages")

@@ -143,6 +143,9 @@ def test_toxic_passages(spark):
     model = toxicity.fit_toxicity(frame, labels)
     assert {r.doc_id for r in toxicity.score_toxicity(frame, model).where("toxicity.score >= 0.5").collect()} == {i for i in range(400) if i % 4 == 0}
     assert toxicity.passages(np.array([-1, 2, 1, -1, -5, 3.0])) == [(1, 3, 3.0), (5, 6, 3.0)]
+    assert toxicity.passages(np.array([5.5] * 3 + [-0.5] * 24 + [5.5] * 2)) == [(0, 3, 16.5), (27, 29, 11.0)]
+    long = spark.createDataFrame([("dreckheadx " * 3 + "a " * 24 + "dreckheady",)], "text string")
+    assert [(p.start, p.end) for p in toxicity.score_toxicity(long, model).first().toxicity.passages] == [(0, 3), (27, 28)]
 
 
 def test_short_and_rare_toxic_words_count(spark):
