@@ -149,6 +149,30 @@ def _smallest(row: Column) -> Column:
     return F.coalesce(F.min(F.when(row["id"].isNotNull(), row)), F.min(row))
 
 
+def _alike(pairs: DataFrame, whole: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (leader, text_key) whose whole texts are similar enough."""
+    return (pairs.distinct().join(whole, "text_key")
+            .join(whole.select(F.col("text_key").alias("leader"), F.col("text").alias("leader_text")), "leader")
+            .select("leader", "text_key", "text", "leader_text")
+            .mapInArrow(_verified, "leader binary, text_key binary").checkpoint())
+
+
+def links_between_classes(entries: DataFrame, classes: DataFrame, checked: DataFrame, whole: DataFrame) -> DataFrame:
+    """Pairs of texts that are alike and share a bucket, but lie in different ``classes``.
+
+    ``checked`` pairs are known already. Buckets whose texts are all in one class need no comparison.
+    """
+    placed = (entries.withColumn("text_key", F.col("node.text_key")).join(classes, "text_key", "left")
+              .select("bucket", "node", F.coalesce("component", "text_key").alias("component")).checkpoint())
+    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket")
+    placed = placed.join(mixed, "bucket")
+    other = placed.select("bucket", F.col("node").alias("first"), F.col("component").alias("first_component"))
+    ordered = lambda a, b: (F.least(a, b).alias("leader"), F.greatest(a, b).alias("text_key"))
+    pairs = (placed.join(other, "bucket").where((F.col("first_component") < F.col("component")) & _may_be_alike(F.col("first"), F.col("node")))
+             .select(*ordered("first.text_key", "node.text_key")).distinct())
+    return _alike(pairs.join(checked.select(*ordered("leader", "text_key")).distinct(), ["leader", "text_key"], "left_anti"), whole)
+
+
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: id, text_hash, class_id and kept.
 
@@ -161,7 +185,8 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     In every bucket all texts are checked against the one that met most others, the leader, which in a
     group of edited copies is the original. Those alike leave the bucket. The rest is checked against the
     32 first of the whole bucket, then against the 1024, 32768, ... first of those still left, until none
-    is. So a bucket of n copies costs about n checks.
+    is. So a bucket of n copies costs about n checks. At last, texts of a bucket that are still in different
+    classes are checked against each other, so that no link is lost to a text that left early.
     """
     shared_dir(docs.sparkSession)
     narrow = docs.select(F.col(id_col).alias("id"), F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))).alias("text_hash"), F.col(text_col).alias("text"))
@@ -177,23 +202,25 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
                          F.col("id").eqNullSafe(F.col("first_id")) & (F.col("text_hash") == F.col("first_hash")))
              .groupBy("text_key").agg(F.first("text").alias("text")).checkpoint())
     everyone = entries = central.select(F.explode("buckets").alias("bucket"), F.struct("turn", "text_key", "shingles", "digits").alias("node"))
-    found, leaders = [], 1
+    found, checked, leaders = [], [], 1
     while not entries.isEmpty():
         rank = F.row_number().over(Window.partitionBy("bucket").orderBy("node"))
-        pool, checked = (everyone, 1) if leaders == 32 else (entries, 0)
-        lead = pool.withColumn("rank", rank).where((F.col("rank") <= leaders) & (F.col("rank") > checked)).select("bucket", F.col("node").alias("first"))
+        pool, done = (everyone, 1) if leaders == 32 else (entries, 0)
+        lead = pool.withColumn("rank", rank).where((F.col("rank") <= leaders) & (F.col("rank") > done)).select("bucket", F.col("node").alias("first"))
         met = (entries.join(lead, "bucket").where((F.col("first.text_key") != F.col("node.text_key")) & _may_be_alike(F.col("first"), F.col("node")))
                .select("bucket", F.col("first.text_key").alias("leader"), F.col("node.text_key").alias("text_key")).checkpoint())
-        alike = (met.select("leader", "text_key").distinct().join(whole, "text_key")
-                 .join(whole.select(F.col("text_key").alias("leader"), F.col("text").alias("leader_text")), "leader")
-                 .select("leader", "text_key", "text", "leader_text")
-                 .mapInArrow(_verified, "leader binary, text_key binary").checkpoint())
+        alike = _alike(met.select("leader", "text_key"), whole)
+        checked.append(met.select("leader", "text_key"))
         found.append(alike)
         settled = met.join(alike, ["leader", "text_key"]).select("bucket", "text_key").union(lead.select("bucket", "first.text_key"))
         entries = entries.withColumn("text_key", F.col("node.text_key")).join(settled, ["bucket", "text_key"], "left_anti").select("bucket", "node").checkpoint()
         leaders *= 32
     links = reduce(DataFrame.unionByName, found) if found else texts.limit(0).select(F.col("text_key").alias("leader"), "text_key")
     classes = connected_components(links, "leader", "text_key").withColumnRenamed("node", "text_key")
+    if checked:
+        late = links_between_classes(everyone, classes, reduce(DataFrame.unionByName, checked), whole)
+        if not late.isEmpty():
+            classes = connected_components(links.unionByName(late), "leader", "text_key").withColumnRenamed("node", "text_key")
     member = texts.select("text_key", "first").join(classes, "text_key", "left").select("text_key", "first", F.coalesce("component", "text_key").alias("component"))
     named = member.groupBy("component").agg(_smallest(F.col("first")).alias("best"))
     return (rows.select("id", "text_hash", "text_key").join(member.join(named, "component").select("text_key", "best"), "text_key")

@@ -82,6 +82,17 @@ def test_edited_copies_share_a_class_exactly_where_links_join_them(spark):
     assert {r.doc_id: r.class_id for r in rows} == dict(enumerate(lowest.tolist()))
 
 
+def test_texts_that_left_a_bucket_are_still_linked(spark):
+    words = prose(8, 100)
+    texts = {b"a": words, b"b": [*words[:50], "edited", *words[51:]], b"c": prose(9, 100)}
+    whole = spark.createDataFrame([(bytearray(k), " ".join(v)) for k, v in texts.items()], "text_key binary, text string")
+    node = "struct(0L as turn, text_key, 96L as shingles, array_repeat(0L, 12) as digits) as node"
+    classes = spark.createDataFrame([(bytearray(k), bytearray(k)) for k in texts], "text_key binary, component binary")
+    checked = whole.limit(0).selectExpr("text_key as leader", "text_key")
+    links = near_duplicates.links_between_classes(whole.selectExpr("1L as bucket", node), classes, checked, whole).collect()
+    assert [(bytes(r.leader), bytes(r.text_key)) for r in links] == [(b"a", b"b")]
+
+
 def test_mix_reaches_targets(spark):
     docs = [(i, " ".join(["w"] * (1 + i % 9)), "abc"[i % 3] if i % 10 else None) for i in range(3000)]
     rows = mixing.mix_sources(spark.createDataFrame(docs, "doc_id bigint, text string, source string"))
