@@ -4,7 +4,7 @@ The patterns find e-mail and IP addresses, card numbers and phone numbers with a
 a bidirectional LSTM with CRF transitions. It reads overlapping windows, and each character takes its tag from
 the window that has it nearest the middle. It adds phone numbers without a country code, cards beside other digits and
 spelled-out addresses such as "name [at] site.org". Every such form holds a digit or an "@" or "[at]"-like sign, so
-only windows around those are read.
+only windows around those are read. An address that runs out of them is followed to its ends.
 """
 
 from __future__ import annotations
@@ -27,7 +27,9 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_SIGNS = re.compile(r"[0-9@]|[\[(]at[\])]")
+_AT = r"(?:@|[\[(][Aa][Tt][\])])"
+_SIGN, _SIGNS = re.compile(_AT), re.compile(rf"[0-9]|{_AT}")
+_SITE = re.compile(r"\s?[\w-]+(?:\.[\w-]+)+")
 _CLASSES = {c: i for i, c in enumerate("@.-+()[]_%:/=,#\n ", 4)}  # 0: letter, 1: capital, 2: digit, 3: any other
 N_CLASSES = 4 + len(_CLASSES)
 
@@ -224,14 +226,27 @@ def _windows(text: str) -> list[int]:
     return sorted({max(0, n + d) * STRIDE for n in near for d in (-1, 0, 1) if (n + d) * STRIDE < len(text)})
 
 
+def _whole_address(text: str, start: int, end: int) -> tuple[int, int]:
+    """The span, widened to the whole name and site on both sides of the "@" or "[at]" in it."""
+    sign = _SIGN.search(text, start, end)
+    if not sign:
+        return start, end
+    first = sign.start() - (sign.start() > 0 and text[sign.start() - 1].isspace())
+    while first > 0 and (text[first - 1].isalnum() or text[first - 1] in "_.%+-"):
+        first -= 1
+    site = _SITE.match(text, sign.end())
+    return min(start, first), max(end, site.end() if site else end)
+
+
 def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[tuple[int, int, int]]]:
     """(kind, start, end) that the tagger finds in each text, checked like the patterns' own."""
     starts = [(i, s) for i, text in enumerate(texts) for s in _windows(text)]
+    plain = [_SIGN.sub(lambda sign: sign[0].lower(), text) for text in texts]  # the tagger knows "[at]", not "[AT]"
     out: list[list[tuple[int, int, int]]] = [[] for _ in texts]
     middle: dict[int, list[tuple[int, np.ndarray]]] = {}
     for at in range(0, len(starts), 2048):
         some = starts[at : at + 2048]
-        classes = np.stack([char_classes(texts[i][s : s + WINDOW].ljust(WINDOW)) for i, s in some])
+        classes = np.stack([char_classes(plain[i][s : s + WINDOW].ljust(WINDOW)) for i, s in some])
         for (i, s), tags in zip(some, tagger.decode(classes)):
             low = 0 if s == 0 else (WINDOW - STRIDE) // 2
             middle.setdefault(i, []).append((s + low, tags[low : WINDOW if s + WINDOW >= len(texts[i]) else (WINDOW + STRIDE) // 2]))
@@ -244,6 +259,8 @@ def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[tuple[int, int,
         for run in np.split(np.arange(len(tags)), cuts):
             if len(run) and tags[run[0]]:
                 start, end = int(place[run[0]]), min(int(place[run[-1]]) + 1, len(texts[i]))
+                if tags[run[0]] == 1:
+                    start, end = _whole_address(texts[i], start, end)
                 while start < end and texts[i][start] in " ,.;:\n-":
                     start += 1
                 while start < end and texts[i][end - 1] in " ,.;:\n-(":
@@ -253,7 +270,7 @@ def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[tuple[int, int,
     return out
 
 
-_SHAPES = (re.compile(r"[\w.%+-]+\s?(?:@|[\[(]at[\])])\s?[\w-]+(?:\.[\w-]+)+"), re.compile(r"[0-9]+(?:\.[0-9]+){3}"), _CARD, re.compile(r"\+?\(?[0-9][\x20().0-9-]+[0-9]"))
+_SHAPES = (re.compile(rf"[\w.%+-]+\s?{_AT}{_SITE.pattern}"), re.compile(r"[0-9]+(?:\.[0-9]+){3}"), _CARD, re.compile(r"\+?\(?[0-9][\x20().0-9-]+[0-9]"))
 
 
 def _plausible(kind: int, text: str, start: int, end: int) -> bool:

@@ -53,6 +53,14 @@ def test_personal_data_patterns_and_tagger():
     assert (found == tags)[tags > 0].mean() > 0.9 and (found == tags)[found > 0].mean() > 0.9
 
 
+def test_long_spelled_out_addresses_are_found_whole():
+    # Made-up addresses, at every place relative to the tagger's windows.
+    for address in ("anna.berg [at] " + "long-domain-of-a-made-up-firm." * 3 + "example.org", "anna.berg [AT] site.example.org"):
+        texts = ["la " * 20 + "x" * n + " " + address + " la la" for n in range(1, 33)]
+        found = [[t[s:e] for _, s, e in both] for t, (_, both) in zip(texts, personal_data.personal_spans(texts, personal_data.trained_tagger()))]
+        assert found == [[address]] * 32
+
+
 def test_near_duplicates_match_brute_force(spark):
     base = [prose(i, 120) for i in range(6)]
     texts = [" ".join(b) for b in base] + [" ".join([*b[:60], "edited", *b[61:]]) for b in base] + [" ".join(b[:60] + prose(90 + i, 60)) for i, b in enumerate(base)] + [None, "", "short", "short"]
