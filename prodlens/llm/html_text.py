@@ -15,13 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset("head script style template noscript title iframe object svg math datalist select textarea audio video canvas".split())
+_UNSEEN = frozenset("head script style template noscript title iframe object datalist audio video canvas annotation annotation-xml".split())
+#: Parts of drawings that are described or kept for use elsewhere, not drawn.
+_UNDRAWN = frozenset("desc metadata defs symbol clippath mask pattern marker".split())
 _BLOCKS = frozenset("address article aside body center dd details dialog dir div dl dt fieldset figcaption figure footer form header hgroup html legend li main menu nav ol optgroup option section summary table tbody td tfoot th thead tr ul caption".split())
 _SPACED = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
 #: start tag: (open elements that it closes, elements at which the search for them stops)
 _IMPLIED = {
     "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
     "td": ({"td", "th", "caption"}, {"table"}), "th": ({"td", "th", "caption"}, {"table"}), "tr": ({"tr", "caption"}, {"table"}),
+    "option": ({"option"}, {"select", "datalist"}), "optgroup": ({"option"}, {"select", "datalist"}),
     **{tag: ({"thead", "tbody", "tfoot", "caption"}, {"table"}) for tag in ("thead", "tbody", "tfoot")},
 }
 _HIDING = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))", re.I)
@@ -74,14 +77,24 @@ class _Lines:
 
 
 class _Open:
-    __slots__ = ("tag", "hidden", "kept", "lines", "rows", "count")
+    __slots__ = ("tag", "hidden", "kept", "lines", "rows", "count", "given", "options")
 
-    def __init__(self, tag: str, hidden: bool, kept: bool, lines: _Lines) -> None:
-        self.tag, self.hidden, self.kept, self.lines = tag, hidden, kept, lines
+    def __init__(self, tag: str, hidden: bool, kept: bool, lines: _Lines, given: dict[str, str | None] | None = None) -> None:
+        self.tag, self.hidden, self.kept, self.lines, self.given = tag, hidden, kept, lines, given or {}
+        self.options: list[tuple[dict[str, str | None], str]] = []
         self.rows: list[list[list[str]]] = []
         self.count = 0
 
 
+def _shown(select: _Open) -> list[str]:
+    """A list box shows all its options, a menu the last one selected, or else the first that can be."""
+    size = select.given.get("size") or ""
+    if "multiple" in select.given or size.isdecimal() and int(size[:9]) > 1:
+        return [text for _, text in select.options]
+    chosen = [text for given, text in select.options if "selected" in given]
+    return chosen[-1:] or [text for given, text in select.options if "disabled" not in given][:1]
+
+
 def _aligned(rows: list[list[list[str]]]) -> list[str]:
     widths: list[int] = []
     for row in rows:
@@ -112,8 +125,9 @@ class PageText(HTMLParser):
         return 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        block, spaced = tag in _BLOCKS, tag in _SPACED or tag == "hr"
-        if (block or spaced) and (at := self._nearest({"p"}, {"td", "th", "table", "li", "button", "caption"})):
+        drawn = any(x.tag == "svg" for x in self.open) if tag == "text" or tag in _UNDRAWN else False
+        block, spaced = tag in _BLOCKS or drawn and tag == "text", tag in _SPACED or tag == "hr"
+        if (block or spaced) and (at := self._nearest({"p"}, {"td", "th", "table", "li", "button", "caption", "select", "svg", "math"})):
             self._close(at)
         if tag in _IMPLIED and (at := self._nearest(*_IMPLIED[tag])):
             self._close(at)
@@ -128,9 +142,9 @@ class PageText(HTMLParser):
         if tag in _VOID:
             return
         given = dict(attrs)
-        hidden = top.hidden or tag in _UNSEEN or "hidden" in given or bool(_HIDING.search(given.get("style") or ""))
-        own = tag in ("li", "td", "th", "table")  # laid out apart, then placed in what encloses it
-        self.open.append(_Open(tag, hidden, top.kept or tag == "pre", _Lines() if own else top.lines))
+        hidden = top.hidden or tag in _UNSEEN or drawn and tag in _UNDRAWN or "hidden" in given or bool(_HIDING.search(given.get("style") or ""))
+        own = tag in ("li", "td", "th", "table", "select") or tag == "option" and self._nearest({"select"}, set()) > 0  # laid out apart, then placed in what encloses it
+        self.open.append(_Open(tag, hidden, top.kept or tag in ("pre", "textarea"), _Lines() if own else top.lines, given))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in ("br", "p") and not self._nearest({tag}, set()):
@@ -150,6 +164,12 @@ class PageText(HTMLParser):
             if lines := done.lines.close():
                 mark = f"{listing.count}. " if listing.tag == "ol" else "- "
                 top.lines.lines([(mark if not i else " " * len(mark)) + x if x else x for i, x in enumerate(lines)])
+        elif done.tag == "option" and done.lines is not top.lines:
+            if not done.hidden:
+                next(x for x in reversed(self.open) if x.tag == "select").options.append((done.given, " ".join(done.lines.close())))
+        elif done.tag == "select":
+            if not done.hidden:
+                top.lines.text(" ".join(_shown(done)), False)
         elif done.tag in ("td", "th"):
             table = next((x for x in reversed(self.open) if x.tag == "table"), None)
             if table is None:
@@ -201,7 +221,8 @@ def _page_texts(html: pd.Series) -> pd.Series:
 def extract_text(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:
     """``pages`` with the visible text of each page in ``text_col``, which replaces a column of that name.
 
-    A null or empty page has an empty text. Unclosed, crossed and unknown tags are read as browsers
+    A null or empty page has an empty text. Formulas, labels in drawings, text areas and the chosen options of
+    menus are text too. Unclosed, crossed and unknown tags are read as browsers
     read them or passed over, and their text is kept. Rows are independent: none is lost or merged.
     """
     return pages.withColumn(text_col, F.pandas_udf(_page_texts, "string")(html_col))

@@ -30,6 +30,13 @@ def test_page_text_layout():
     assert html_text.page_text("<div>" * 3000 + "deep") == "deep"
 
 
+def test_page_text_shows_forms_formulas_and_drawings():
+    page = """<p>In <select><option>one<option selected>two<option>three</select> of <select multiple><option>a</option><option>b</option></select>
+    or <select><option disabled>pick</option><option>first</select> so <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>no</annotation></math> end
+    <p><svg><title>no</title><desc>no</desc><defs><text>no</text></defs><text>up</text><text>down</text></svg><p><textarea>my  note</textarea>"""
+    assert html_text.page_text(page) == "In two of a b or first so x=2 end\n\nup\ndown\n\nmy  note"
+
+
 def test_url_rules_match_a_plain_loop(spark):
     rules = [("org/", "allow"), ("a.org/x", "block"), ("a.org/xy/", "allow"), ("com/de/", "block"), ("b.a.org/", "block")]
     urls = [f"{s}://{h}{p}" for s in ("http", "x") for h in ("a.org", "B.A.org", "org", "nota.org", "c.com", "") for p in ("", "/", "/x", "/xy/z?q=/de/", "/de/#x")] + [None, "nothing", "http://a.org/x"]
