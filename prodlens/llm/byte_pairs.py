@@ -29,7 +29,7 @@ from prodlens.llm.hashing import string_buffers
 #: Where words are split before merging: contractions, then letters, digits, signs and white space.
 SPLITS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"""
 CHUNK_BYTES = 16 << 20
-WORDS_KEPT = 800_000  # some 150 MB
+WORDS_KEPT = 500_000  # some 100 MB
 LETTERS_AT_ONCE = 500_000
 LONG_WORD = 256
 
