@@ -104,6 +104,14 @@ def scoped_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnels.funnel(scope.users, scope.events)
 
 
+def ordered_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The funnel with stages counted only in time order."""
+    from prodlens.operators.ordered_funnel import ordered_funnel as in_order
+
+    i = Inputs(spark, data_dir)
+    return in_order(i.users, i.clean)
+
+
 # Retention and KPIs
 
 def day_n_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -489,8 +497,82 @@ def subscription_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn(i.users, i.clean)
 
 
+def activation_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long users take to activate, subscribe and cancel."""
+    from prodlens.operators.survival import activation_survival as survival
+
+    i = Inputs(spark, data_dir)
+    return survival(i.users, i.raw_events, i.clean)
+
+
+def events_with_subscription_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean log with each user's subscription state at every event."""
+    from prodlens.operators.timelines import events_with_subscription_state as with_state
+
+    return with_state(Inputs(spark, data_dir).clean)
+
+
+def sessions_by_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User sessions rebuilt from pauses of more than 30 minutes."""
+    from prodlens.operators.timelines import sessions_by_gap as by_gap
+
+    return by_gap(Inputs(spark, data_dir).clean)
+
+
+def conversion_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the chance to subscribe falls without each feature."""
+    from prodlens.operators.conversion_paths import conversion_paths as paths
+
+    i = Inputs(spark, data_dir)
+    return paths(i.users, i.clean)
+
+
+def sequential_ab_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The onboarding experiment day by day, with always-valid p-values."""
+    from prodlens.operators.sequential import sequential_ab_test as by_day
+
+    shared_dir(spark)
+    i = Inputs(spark, data_dir)
+    return by_day(i.users, i.clean)
+
+
+def subgroup_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subgroups of users in which the experiment's lift differs."""
+    from prodlens.operators.subgroups import subgroup_discovery as discovery
+
+    shared_dir(spark)
+    i = Inputs(spark, data_dir)
+    return discovery(i.users, i.clean)
+
+
+def quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load batches that bring far more faulty rows than usual."""
+    from prodlens.operators import alerts
+
+    return alerts.quality_alerts(alerts.quality_by_load(Inputs(spark, data_dir).raw_events))
+
+
+def bootstrap_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Intervals of the assistant's response rate, rating rate and queries per adopter."""
+    from prodlens.operators.bootstrap import bootstrap_intervals as intervals
+
+    i = Inputs(spark, data_dir)
+    return i.report(intervals(i.counted_features, i.event_counts))
+
+
 # Bounded-error counts
 
+def retention_from_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly cohorts by calendar week, from two stored tables of user sketches."""
+    from prodlens.operators import cohort_sketches as sketches
+
+    i = Inputs(spark, data_dir)
+    months, weeks = run_dir(spark, "signup_month_sketches"), run_dir(spark, "active_week_sketches")
+    sketches.signup_month_sketches(i.users).write.parquet(months)
+    sketches.active_week_sketches(i.clean).write.parquet(weeks)
+    return sketches.retention_from_sketches(spark.read.parquet(months), spark.read.parquet(weeks))
+
+
 def weekly_active_users_from_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly and monthly active users from a stored table of daily user sketches."""
     from prodlens.operators import approx
