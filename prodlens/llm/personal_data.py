@@ -47,7 +47,7 @@ def _digits(text: str) -> str:
 def valid(kind: str, text: str) -> bool:
     digits = _digits(text)
     if kind == "ip":
-        return all(int(part[:9]) <= 255 if len(part.lstrip("0")) < 9 else False for part in text.split("."))
+        return all(len(part.lstrip("0")) <= 3 and int(part[-3:]) <= 255 for part in text.split("."))
     if kind == "card":
         return 13 <= len(digits) <= 19 and luhn(digits)
     return kind == "email" or 9 <= len(digits) <= 15
