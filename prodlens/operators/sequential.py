@@ -6,6 +6,8 @@ Under no effect this evidence exceeds 1 / p on any day with a probability of at
 
 from __future__ import annotations
 
+from typing import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,14 +17,17 @@ from prodlens.functions.columns import count_where
 TYPICAL_LIFT = 0.05  # standard deviation of the lifts that the mixture expects
 
 
-def with_valid_p_values(days: DataFrame, typical_lift: float = TYPICAL_LIFT) -> DataFrame:
-    """``days`` (day and the users and activated users of both arms so far) with lift and always-valid p-value."""
+def with_valid_p_values(days: DataFrame, typical_lift: float = TYPICAL_LIFT, experiment: Sequence[str] = ()) -> DataFrame:
+    """``days`` (day and the users and activated users of both arms so far) with lift and always-valid p-value.
+
+    The columns in ``experiment`` tell several experiments apart.
+    """
     a, b = F.col("n_control"), F.col("n_treatment")
     lift = F.try_divide(F.col("treatment_activated"), b) - F.try_divide(F.col("control_activated"), a)
     pooled = F.try_divide(F.col("control_activated") + F.col("treatment_activated"), a + b)
     v, t = pooled * (1 - pooled) * (F.try_divide(F.lit(1.0), a) + F.try_divide(F.lit(1.0), b)), F.lit(typical_lift ** 2)
     evidence = F.when(v > 0, F.sqrt(v / (v + t)) * F.exp(t * lift * lift / (2 * v * (v + t))))
-    best = F.max(evidence).over(Window.orderBy("day"))  # one row a day
+    best = F.max(evidence).over(Window.partitionBy(*experiment).orderBy("day"))  # one row a day
     return days.select(*days.columns, (100 * lift).alias("absolute_lift_pp"), F.coalesce(F.least(F.lit(1.0), 1 / best), F.lit(1.0)).alias("p_value"))
 
 

@@ -560,6 +560,62 @@ def bootstrap_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return i.report(intervals(i.counted_features, i.event_counts))
 
 
+def experiment_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The experiment judged on five outcomes together."""
+    from prodlens.operators.scorecard import experiment_scorecard as scorecard
+
+    i = Inputs(spark, data_dir)
+    return scorecard(i.features, i.clean)
+
+
+def channel_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue less assistant cost of each acquisition channel's users."""
+    from prodlens.operators.subscriptions import channel_lifetime_value as lifetime_value
+
+    i = Inputs(spark, data_dir)
+    return lifetime_value(i.users, i.clean)
+
+
+def subscription_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely the later half of all users is to subscribe, from their first day."""
+    from prodlens.operators.propensity import subscription_propensity as propensity
+
+    shared_dir(spark)
+    i = Inputs(spark, data_dir)
+    return propensity(i.users, i.clean)
+
+
+# Combined documents
+
+def _document(spark: SparkSession, name: str, **results: DataFrame) -> DataFrame:
+    from prodlens.sources.json_export import nested_report, read_json_records, write_report
+
+    target = run_dir(spark, name)
+    stored = {part: rows.checkpoint() for part, rows in results.items()}
+    write_report(spark, target, **stored)
+    return read_json_records(spark, target, nested_report(spark, **stored).schema)
+
+
+def segments_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tier sizes, cluster profiles with suggested actions, and which segmentation separates subscribers better, as one JSON document."""
+    seg = _stored_segmentation_features(spark, data_dir)
+    tiers = segments.rule_segments(seg)
+    profile = segments.cluster_profile(seg, segments.kmeans_segments(segments.standardize_features(seg), 4)).checkpoint()
+    return _document(spark, "segments_report", tiers=segments.segment_sizes(tiers), clusters=profile,
+                     actions=segments.cluster_actions(profile), comparison=segments.compare_segmentations(tiers, profile))
+
+
+def experiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arm counts, the test with its interpretation, and the result per device, as one JSON document."""
+    i = Inputs(spark, data_dir)
+    shared_dir(spark)
+    counts = experiments.arm_counts(i.users, i.clean).checkpoint()
+    test = experiments.ab_test_from_counts(counts)
+    by_device = experiments.segmented_ab(i.users, i.clean, "device").checkpoint()
+    return _document(spark, "experiment_report", arms=counts, test=test, interpretation=experiments.ab_interpretation(test),
+                     devices=by_device, heterogeneity=experiments.heterogeneity(by_device))
+
+
 # Bounded-error counts
 
 def retention_from_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
