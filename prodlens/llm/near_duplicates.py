@@ -25,6 +25,9 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 32, 6  # a pair at similarity 0.8 meets in a band with probability 0.9999
 MOST_UNEQUAL = 56  # of 192 four-bit digits; a pair at similarity 0.8 has 36 on average, and more than 56 with probability 0.0001
+FINE_CELLS = 1024
+FINE_SIMILARITY = 0.75  # a pair at similarity 0.8 looks less alike with a probability under 0.0001
+CHUNK_BYTES = 512 << 10
 _STEP, _POINT = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD1B54A32D192ED03)
 
 
@@ -81,7 +84,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     for batch in batches:
         keys, bands, digits, sizes = [], [], [], [np.zeros(0, np.int64)]
-        for part in word_chunks(batch.column(batch.num_columns - 1)):
+        for part in word_chunks(batch.column(batch.num_columns - 1), CHUNK_BYTES):
             hashes = part.hashes()
             halves = [segment_hashes(hashes, part.bounds[:-1], part.bounds[1:], base) for base in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)]
             lengths = np.diff(part.bounds).astype(np.uint64)
@@ -106,7 +109,7 @@ def weighted_jaccard(left: pa.Array, right: pa.Array) -> np.ndarray:
     out = []
     pairs = pa.concat_arrays([left, right]).take(pa.array(np.arange(2 * len(left)).reshape(2, -1).T.ravel()))
     carried = None
-    for part in word_chunks(pairs):
+    for part in word_chunks(pairs, CHUNK_BYTES):
         doc, element, weight = weighted_shingles(part.hashes(), part.bounds, SHINGLE_WORDS)
         doc = doc + part.first
         if carried is not None:
@@ -144,6 +147,35 @@ def _may_be_alike(a: Column, b: Column) -> Column:
     return (F.least(a["shingles"], b["shingles"]) >= SIMILARITY * F.greatest(a["shingles"], b["shingles"])) & (unequal <= MOST_UNEQUAL)
 
 
+def fine_cells(doc: np.ndarray, shingle: np.ndarray, weight: np.ndarray, n_docs: int) -> np.ndarray:
+    """FINE_CELLS four-bit cells a document, sixteen to an integer: the smallest hash that falls into each cell, or 0 for none.
+
+    A shingle of weight w counts as w different elements, so the share of equal cells among those in use estimates the weighted similarity.
+    """
+    element = np.repeat(shingle, weight)
+    turn = (np.arange(len(element)) - np.repeat(np.cumsum(weight) - weight, weight)).astype(np.uint64)
+    drawn = mix(element + turn * _STEP)
+    cell = np.repeat(doc, weight) * FINE_CELLS + (drawn >> np.uint64(54)).astype(np.int64)
+    least = np.full(n_docs * FINE_CELLS, np.iinfo(np.uint64).max, np.uint64)
+    np.minimum.at(least, cell, drawn << np.uint64(10))
+    digit = np.where(least == np.iinfo(np.uint64).max, np.uint64(0), mix(least) % np.uint64(15) + np.uint64(1)).reshape(n_docs, -1, 16)
+    return np.bitwise_or.reduce(digit << np.arange(0, 64, 4, dtype=np.uint64), axis=2).view(np.int64)
+
+
+def _finer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        cells = [fine_cells(*weighted_shingles(part.hashes(), part.bounds, SHINGLE_WORDS), part.n_docs) for part in word_chunks(batch.column(1), CHUNK_BYTES)]
+        yield pa.RecordBatch.from_arrays([batch.column(0), _lists(cells, FINE_CELLS // 16)], names=["text_key", "fine"])
+
+
+def _look_alike(a: Column, b: Column) -> Column:
+    """Whether the fine cells of two texts leave room for the similarity."""
+    ones = F.lit(0x1111111111111111)
+    used = lambda x: x.bitwiseOR(F.shiftright(x, 1)).bitwiseOR(F.shiftright(x, 2)).bitwiseOR(F.shiftright(x, 3)).bitwiseAND(ones)
+    count = lambda cells: F.aggregate(F.zip_with(a, b, cells), F.lit(0), lambda n, x: n + F.bit_count(x))
+    return count(lambda x, y: used(x.bitwiseOR(y))) * (1 - FINE_SIMILARITY) >= count(lambda x, y: used(x.bitwiseXOR(y)))
+
+
 def _smallest(row: Column) -> Column:
     """The smallest (id, text_hash) with an id, else the smallest without."""
     return F.coalesce(F.min(F.when(row["id"].isNotNull(), row)), F.min(row))
@@ -160,15 +192,18 @@ def _alike(pairs: DataFrame, whole: DataFrame) -> DataFrame:
 def links_between_classes(entries: DataFrame, classes: DataFrame, checked: DataFrame, whole: DataFrame) -> DataFrame:
     """Pairs of texts that are alike and share a bucket, but lie in different ``classes``.
 
-    ``checked`` pairs are known already. Buckets whose texts are all in one class need no comparison.
+    ``checked`` pairs are known already. Buckets whose texts are all in one class need no comparison. Many texts of a large bucket can be
+    nearly similar enough, so finer signatures of these texts dismiss most of their pairs inside the join.
     """
     placed = (entries.withColumn("text_key", F.col("node.text_key")).join(classes, "text_key", "left")
               .select("bucket", "node", F.coalesce("component", "text_key").alias("component")).checkpoint())
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket")
     placed = placed.join(mixed, "bucket")
-    other = placed.select("bucket", F.col("node").alias("first"), F.col("component").alias("first_component"))
+    finer = whole.join(placed.select("node.text_key").distinct(), "text_key", "left_semi").select("text_key", "text").mapInArrow(_finer, "text_key binary, fine array<bigint>")
+    placed = placed.withColumn("text_key", F.col("node.text_key")).join(finer, "text_key").select("bucket", "node", "component", "fine").checkpoint()
+    other = placed.select("bucket", F.col("node").alias("first"), F.col("component").alias("first_component"), F.col("fine").alias("first_fine"))
     ordered = lambda a, b: (F.least(a, b).alias("leader"), F.greatest(a, b).alias("text_key"))
-    pairs = (placed.join(other, "bucket").where((F.col("first_component") < F.col("component")) & _may_be_alike(F.col("first"), F.col("node")))
+    pairs = (placed.join(other, "bucket").where((F.col("first_component") < F.col("component")) & _may_be_alike(F.col("first"), F.col("node")) & _look_alike(F.col("first_fine"), F.col("fine")))
              .select(*ordered("first.text_key", "node.text_key")).distinct())
     return _alike(pairs.join(checked.select(*ordered("leader", "text_key")).distinct(), ["leader", "text_key"], "left_anti"), whole)
 

@@ -28,7 +28,7 @@ CAPACITY = 1024
 END_OF_DOCUMENT = 2
 #: Word splits of the byte-level vocabulary: contractions, then letters, digits, signs and white space.
 SPLITS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-WORDS_KEPT = 400_000
+WORDS_KEPT = 250_000
 SHARES = 64  # so at most CAPACITY * SHARES counts are broadcast, some 5 MB
 _SPACE_RUN = re.compile(r" \s")
 

@@ -25,7 +25,7 @@ PRIOR = 10.0
 SURE = 3.5  # standard deviations by which log-odds must exceed those of any text
 DRIFT = 0.5  # taken off for every word, so that a passage ends where nothing toxic follows
 BY_CHANCE = 0.05  # a passage is toxic if fewer clean texts of that length have one like it
-CACHED = 300_000
+CACHED = 100_000
 
 
 class _Scores(dict):

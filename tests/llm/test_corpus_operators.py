@@ -108,6 +108,19 @@ def test_texts_that_left_a_bucket_are_still_linked(spark):
     assert [(bytes(r.leader), bytes(r.text_key)) for r in links] == [(b"a", b"b")]
 
 
+def test_fine_cells_estimate_the_weighted_similarity():
+    rng = random.Random(11)
+    for words, changed in ((60, 2), (60, 12), (3000, 30), (3000, 300)):
+        text = [rng.choice("abcdefghijklmnop") + rng.choice("xyz") * 2 for _ in range(words)]
+        other = [f"new{i}" if i in set(rng.sample(range(words), changed)) else w for i, w in enumerate(text)]
+        pair = pa.array([" ".join(text), " ".join(other)])
+        exact = near_duplicates.weighted_jaccard(pair[:1], pair[1:])[0]
+        cells = next(near_duplicates._finer(iter([pa.RecordBatch.from_arrays([pa.array([b"a", b"b"]), pair], names=["k", "t"])]))).column(1).to_pylist()
+        digits = [[(x >> s) & 15 for x in row for s in range(0, 64, 4)] for row in cells]
+        used = [(a, b) for a, b in zip(*digits) if a or b]
+        assert abs(sum(a == b for a, b in used) / len(used) - exact) < 0.07
+
+
 def test_mix_reaches_targets(spark):
     docs = [(i, " ".join(["w"] * (1 + i % 9)), "abc"[i % 3] if i % 10 else None) for i in range(3000)]
     rows = mixing.mix_sources(spark.createDataFrame(docs, "doc_id bigint, text string, source string"))
