@@ -189,6 +189,13 @@ def _alike(pairs: DataFrame, whole: DataFrame) -> DataFrame:
             .mapInArrow(_verified, "leader binary, text_key binary").checkpoint())
 
 
+def _with_fine_cells(rows: DataFrame, whole: DataFrame) -> DataFrame:
+    """``rows`` with fine, the fine cells of the text of each row's node."""
+    rows = rows.withColumn("text_key", F.col("node.text_key"))
+    fine = whole.join(rows.select("text_key").distinct(), "text_key", "left_semi").select("text_key", "text").mapInArrow(_finer, "text_key binary, fine array<bigint>")
+    return rows.join(fine, "text_key").drop("text_key")
+
+
 def links_between_classes(entries: DataFrame, classes: DataFrame, checked: DataFrame, whole: DataFrame) -> DataFrame:
     """Pairs of texts that are alike and share a bucket, but lie in different ``classes``.
 
@@ -199,8 +206,7 @@ def links_between_classes(entries: DataFrame, classes: DataFrame, checked: DataF
               .select("bucket", "node", F.coalesce("component", "text_key").alias("component")).checkpoint())
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket")
     placed = placed.join(mixed, "bucket")
-    finer = whole.join(placed.select("node.text_key").distinct(), "text_key", "left_semi").select("text_key", "text").mapInArrow(_finer, "text_key binary, fine array<bigint>")
-    placed = placed.withColumn("text_key", F.col("node.text_key")).join(finer, "text_key").select("bucket", "node", "component", "fine").checkpoint()
+    placed = _with_fine_cells(placed, whole).checkpoint()
     other = placed.select("bucket", F.col("node").alias("first"), F.col("component").alias("first_component"), F.col("fine").alias("first_fine"))
     ordered = lambda a, b: (F.least(a, b).alias("leader"), F.greatest(a, b).alias("text_key"))
     pairs = (placed.join(other, "bucket").where((F.col("first_component") < F.col("component")) & _may_be_alike(F.col("first"), F.col("node")) & _look_alike(F.col("first_fine"), F.col("fine")))
@@ -241,8 +247,13 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     while not entries.isEmpty():
         rank = F.row_number().over(Window.partitionBy("bucket").orderBy("node"))
         pool, done = (everyone, 1) if leaders == 32 else (entries, 0)
-        lead = pool.withColumn("rank", rank).where((F.col("rank") <= leaders) & (F.col("rank") > done)).select("bucket", F.col("node").alias("first"))
-        met = (entries.join(lead, "bucket").where((F.col("first.text_key") != F.col("node.text_key")) & _may_be_alike(F.col("first"), F.col("node")))
+        lead = pool.withColumn("rank", rank).where((F.col("rank") <= leaders) & (F.col("rank") > done)).select("bucket", "node")
+        asked, may_be_alike = entries, _may_be_alike(F.col("first"), F.col("node"))
+        if leaders > 1:  # what is left after the first round is often nearly similar enough
+            lead, asked = _with_fine_cells(lead, whole).checkpoint(), _with_fine_cells(entries, whole)
+            may_be_alike = may_be_alike & _look_alike(F.col("first_fine"), F.col("fine"))
+        lead = lead.withColumnsRenamed({"node": "first", "fine": "first_fine"})
+        met = (asked.join(lead, "bucket").where((F.col("first.text_key") != F.col("node.text_key")) & may_be_alike)
                .select("bucket", F.col("first.text_key").alias("leader"), F.col("node.text_key").alias("text_key")).checkpoint())
         alike = _alike(met.select("leader", "text_key"), whole)
         checked.append(met.select("leader", "text_key"))
