@@ -121,24 +121,30 @@ def _per_row(function, kind: str):
     return F.pandas_udf(lambda *columns: pd.Series([function(*row) for row in zip(*columns)]), kind)
 
 
-def ordered_turns(turns: DataFrame, conv_col: str = "conv_id") -> DataFrame:
-    """conv_id, turn, role, text, fault and place of every turn. Places rise by turn within a conversation, nulls first.
+def _said() -> Column:
+    """Tells turns of a conversation apart by role and text."""
+    return F.unhex(F.sha2(F.to_json(F.struct("role", "text")), 256)).alias("said")
+
+
+_IN_ORDER = ["conv_id", "turn", "role", "said"]  # ascending, so nulls come first
+
+
+def ordered_turns(turns: DataFrame) -> DataFrame:
+    """conv_id, turn, role, said, fault and place of every turn; said stands for its role and text. Places rise by turn, nulls first.
 
     fault is the first that holds of: blank (no visible text), duplicate (the conversation has had the same role and text), truncated
     (no full stop, question or exclamation mark at the end). Turns of the same number are in a fixed order, equal ones side by side.
     Turns without a conversation id belong to none and are left out.
     """
     shared_dir(turns.sparkSession)
-    said = F.sha2(F.to_json(F.struct("role", "text")), 256).alias("said")
-    rows = turns.select(F.col(conv_col).alias("conv_id"), "turn", "role", "text", said).where("conv_id is not null")
-    order = ["conv_id", F.col("turn").asc_nulls_first(), "role", "said"]
+    visible = F.rtrim(F.coalesce("text", F.lit("")), F.lit(WHITE_SPACE))
+    fault = F.when(visible == "", "blank").when(~F.right(visible, F.lit(1)).isin(".", "!", "?"), "truncated").alias("fault")
+    rows = turns.where("conv_id is not null").select("conv_id", "turn", "role", _said(), fault)
     # Range partitions are in order, and so are the ids that Spark gives their sorted rows. No conversation needs to fit into one.
-    rows = rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("place", F.monotonically_increasing_id()).checkpoint()
+    rows = rows.repartitionByRange(*_IN_ORDER).sortWithinPartitions(*_IN_ORDER).withColumn("place", F.monotonically_increasing_id()).checkpoint()
     repeated = rows.groupBy("conv_id", "said").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    visible = F.rtrim(F.coalesce("text", F.lit("")), F.lit(WHITE_SPACE))
-    fault = (F.when(visible == "", "blank").when(F.col("place") > F.col("first"), "duplicate")
-             .when(~F.right(visible, F.lit(1)).isin(".", "!", "?"), "truncated"))
-    return rows.join(repeated, ["conv_id", "said"], "left").select("conv_id", "turn", "role", "text", fault.alias("fault"), "place")
+    again = (F.col("place") > F.col("first")) & ~F.coalesce(F.col("fault") == "blank", F.lit(False))
+    return rows.join(repeated, ["conv_id", "said"], "left").select("conv_id", "turn", "role", "said", F.when(again, "duplicate").otherwise(F.col("fault")).alias("fault"), "place")
 
 
 def _sign() -> Column:
@@ -175,19 +181,36 @@ def _edits(ordered: DataFrame) -> tuple[DataFrame, DataFrame]:
     return edits, whole.select("conv_id", "cost", "illegal")
 
 
-def repair_turns(ordered: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Every edit of the turns in ``ordered``, as ``ordered_turns`` gives them, and a row for each conversation.
+def _told(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Gives each edit the text of its turn, which comes right before it."""
+    text = None
+    for batch in batches:
+        rows = []
+        for conv, role, place, step, edit, named, own in zip(*(column.to_pylist() for column in batch.columns)):
+            if place < 0:
+                text = own
+            else:
+                rows.append((conv, place, step, edit, {"u": "user", "a": "assistant"}.get(named, role if edit == "K" else None), "" if edit == "I" else text if edit in "KR" else None))
+        yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows) if rows else [[]] * 6, (batch.schema.field(0).type, pa.int64(), pa.int32(), pa.string(), pa.string(), pa.string()))],
+                                         names=["conv_id", "place", "step", "edit", "role", "text"])
+
 
-    The first has conv_id, place, step, edit, role and text. By place and step, the rows without edit D are the repaired conversation;
-    edit is K for kept, R for given another role, I for an inserted turn with an empty text and D for deleted. Blank and duplicate turns are
+def repair_turns(turns: DataFrame, ordered: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every edit of ``turns``, which ``ordered_turns`` has put in order, and a row for each conversation.
+
+    The first has conv_id, place, step, edit, role and text. Its rows without edit D are the repaired conversations; a conversation's rows follow each other in
+    order. edit is K for kept, R for given another role, I for an inserted turn with an empty text and D for deleted. Blank and duplicate turns are
     always deleted. The second has conv_id, cost and illegal, the number of neighbours whose roles do not follow each other.
     """
     edits, whole = _edits(ordered)
-    steps = ordered.join(edits, ["conv_id", "place"]).select("conv_id", "place", "role", "text", "roles", F.posexplode(F.split("edits", "")).alias("step", "edit"))
-    named = F.substring("roles", F.col("step") + 1, F.lit(1))
-    return steps.select(
-        "conv_id", "place", "step", "edit", F.when(named == "u", "user").when(named == "a", "assistant").when(F.col("edit") != "D", F.col("role")).alias("role"),
-        F.when(F.col("edit") == "I", "").when(F.col("edit") != "D", F.col("text")).alias("text")), whole
+    steps = ordered.join(edits, ["conv_id", "place"]).select("conv_id", "turn", "role", "said", "place", "roles", F.posexplode(F.split("edits", "")).alias("step", "edit"))
+    steps = steps.select("conv_id", "turn", "role", "said", "place", "step", "edit", F.substring("roles", F.col("step") + 1, F.lit(1)).alias("named"), F.lit(None).cast("string").alias("text"))
+    none = lambda name, kind: F.lit(None).cast(kind).alias(name)
+    texts = turns.where("conv_id is not null").select("conv_id", "turn", "role", _said(), F.lit(-1).cast("bigint").alias("place"), none("step", "int"), none("edit", "string"), none("named", "string"), "text")
+    # Sorted like this, texts and edits meet without a join, and texts move once.
+    rows = texts.unionByName(steps).repartition("conv_id").sortWithinPartitions(*_IN_ORDER, "place", "step")
+    kind = ordered.schema["conv_id"].dataType.simpleString()
+    return rows.select("conv_id", "role", "place", "step", "edit", "named", "text").mapInArrow(_told, f"conv_id {kind}, place bigint, step int, edit string, role string, text string"), whole
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,10 +243,9 @@ def repair_report(turns: DataFrame, conversations: DataFrame) -> DataFrame:
     texts are like empty ones; turns without a number come first. A digest needs its bytes in order, so one task streams each conversation.
     """
     ordered = ordered_turns(turns)
-    steps, whole = repair_turns(ordered)
+    steps, whole = repair_turns(turns, ordered)
     kind = ordered.schema["conv_id"].dataType.simpleString()
-    digests = (steps.repartition("conv_id").sortWithinPartitions("conv_id", "place", "step").select("conv_id", "edit", "role", "text")
-               .mapInArrow(_digests, f"conv_id {kind}, audit string, repaired_sha256 string"))
+    digests = steps.select("conv_id", "edit", "role", "text").mapInArrow(_digests, f"conv_id {kind}, audit string, repaired_sha256 string")
     count = lambda fault: F.count(F.when(F.col("fault") == fault, 1)).alias(fault)
     faults = (ordered.groupBy("conv_id", "turn").agg(*(count(x) for x in ("blank", "duplicate", "truncated")))
               .groupBy("conv_id").agg((F.max("turn") - F.min("turn") + 1 - F.count("turn")).alias("gaps"), *(F.sum(x).alias(x) for x in ("blank", "duplicate", "truncated"))))
