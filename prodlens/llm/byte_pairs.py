@@ -28,7 +28,7 @@ from prodlens.llm.hashing import string_buffers
 
 #: Where words are split before merging: contractions, then letters, digits, signs and white space.
 SPLITS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"""
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 8 << 20
 WORDS_KEPT = 500_000  # some 100 MB
 LETTERS_AT_ONCE = 500_000
 LONG_WORD = 256
@@ -250,8 +250,10 @@ def decode_ids(rows: DataFrame, ranks_file: str, ids_col: str = "ids", decoded_c
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            decoded = _loaded(ranks_file).decode(batch.column(batch.schema.names.index(ids_col)))
-            yield pa.RecordBatch.from_arrays([*batch.columns, decoded], names=[*batch.schema.names, decoded_col])
+            step = max(1, batch.num_rows * CHUNK_BYTES // max(1, batch.nbytes))
+            for part in (batch.slice(at, step) for at in range(0, batch.num_rows, step)):
+                decoded = _loaded(ranks_file).decode(part.column(part.schema.names.index(ids_col)))
+                yield pa.RecordBatch.from_arrays([*part.columns, decoded], names=[*part.schema.names, decoded_col])
 
     return rows.mapInArrow(run, StructType([*rows.schema, StructField(decoded_col, BinaryType())]))
 
