@@ -28,9 +28,9 @@ from prodlens.llm.hashing import string_buffers
 
 #: Where words are split before merging: contractions, then letters, digits, signs and white space.
 SPLITS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"""
-CHUNK_BYTES = 8 << 20
-WORDS_KEPT = 500_000  # some 100 MB
-LETTERS_AT_ONCE = 500_000
+CHUNK_BYTES = 4 << 20
+WORDS_KEPT = 200_000  # some 40 MB
+LETTERS_AT_ONCE = 150_000
 LONG_WORD = 256
 
 # A byte that can follow a space as the first of a word; the first bytes of signs that may be white space are left out.

@@ -26,7 +26,7 @@ LEAST = 30  # occurrences of a candidate
 CONTAINED = 80  # percent of its occurrences within a longer candidate that make a phrase redundant
 LONGEST = 4
 TOP = 2000
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 4 << 20
 FILTER_BITS = 27  # 16 MB
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
