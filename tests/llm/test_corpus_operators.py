@@ -215,3 +215,20 @@ def test_fingerprints_find_the_shared_part(spark):
     found = {r.k: r for r in fingerprints.compare_versions(spark.createDataFrame(rows, "k int, text string, other string"), "text", {"other": "other"}).collect()}
     assert 0.55 < found[1].near_other < 0.78 and found[2].near_other == found[4].near_other == 1 and found[3].near_other == 0
     assert found[1].fingerprint == found[2].fingerprint == found[2].other_fingerprint != found[1].other_fingerprint
+
+
+def test_stored_fingerprints_tell_the_likeness_alone(spark):
+    rng, rows = random.Random(3), []
+    for i, (size, changed) in enumerate([(200, 0), (200, 8), (400, 130), (3000, 20), (3000, 1500), (200, 200), (0, 0), (0, 50), (20000, 9000)]):
+        words = prose(20 + i, size)
+        rows.append((i, " ".join(words), " ".join(words[: size - changed] + prose(60 + i, changed))))
+    compared = fingerprints.compare_versions(spark.createDataFrame(rows, "k int, text string, other string"), "text", {"other": "other"})
+    stored = {r.k: r for r in compared.withColumn("alone", fingerprints.fingerprint_likeness("fingerprint", "other_fingerprint")).collect()}
+    for k, text, other in rows:
+        pieces = [Counter(fingerprints.all_pieces(pa.array([x]))[1].tolist()) for x in (text, other)]
+        both = sum(map(len, pieces))
+        shared = 2 * (pieces[0] & pieces[1]).total() / both if both else 1.0
+        assert stored[k].near_other == pytest.approx(shared) and abs(stored[k].alone - shared) < 0.2
+    assert [stored[k].alone for k in (0, 1, 3, 6)] == [stored[k].near_other for k in (0, 1, 3, 6)]
+    gone = spark.createDataFrame([(None, "x")], "a string, b string").select(fingerprints.fingerprint_likeness("a", "b")).first()[0]
+    assert gone is None and fingerprints.compare_versions(spark.createDataFrame([], "text string, other string"), "text", {"other": "other"}).count() == 0
