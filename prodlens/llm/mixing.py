@@ -81,8 +81,8 @@ def _round_group(seed: int):
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", seed: int = 17) -> DataFrame:
     """One row per row of ``docs``: id, source, text_hash, size, source_size, target and copies.
 
-    Size counts words parted by ASCII white space; a null text has none. Equal rows (id, source and
-    text) get equal copies and count together. Documents without words take the whole part of their
+    Size counts words parted by ASCII white space; a null text has none. Of equal rows (id, source and
+    text) as many get a further copy as their number asks for, and only the rest is rounded. Documents without words take the whole part of their
     copies, at least one where the source has no words at all. Reruns on the same rows give the same
     mix. A null source is a source of its own. Other columns are not read.
     """
@@ -90,15 +90,16 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"), F.xxhash64(text).alias("text_hash"),
                        F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("bigint").alias("size"))
-    rows = rows.withColumn("key", F.xxhash64("id", "source", "text_hash")).checkpoint()
+    rows = rows.withColumn("key", F.xxhash64("id", "source", "text_hash")).withColumn("block", F.floor(F.monotonically_increasing_id() / GROUP_ROWS)).checkpoint()
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))
     targets = source_targets(sizes.select("source", "source_size"))
     plan = targets.join(sizes.select(F.col("source").alias("s"), "rows"), F.col("source").eqNullSafe(F.col("s"))).drop("s")
     plan = plan.withColumn("mean", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(1.0)).checkpoint()
     most = plan.agg(F.max("rows")).first()[0] or 0
-    items = rows.groupBy("source", "key").agg(F.sum("size").cast("double").alias("words")).where("words > 0")
-    named = plan.select(F.col("source").alias("s"), "rows", (F.col("mean") - F.floor("mean")).alias("fraction"))
-    level = items.join(named, F.col("source").eqNullSafe(F.col("s"))).select("source", "key", "words", "fraction", "rows")
+    items = rows.groupBy("source", "key").agg(F.max("size").cast("double").alias("words"), F.count("*").alias("equal")).where("words > 0")
+    further = F.col("equal") * (F.col("mean") - F.floor("mean"))  # copies of equal rows beyond the whole part of each
+    named = plan.select(F.col("source").alias("s"), "rows", "mean")
+    level = items.join(named, F.col("source").eqNullSafe(F.col("s"))).select("source", "key", "words", (further - F.floor(further)).alias("fraction"), "rows")
     settled, groups = [], 0
     while True:
         # Groups hold about GROUP_ROWS rows whatever the source's size; the last level has one a source.
@@ -115,9 +116,15 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     coin = F.pmod(F.xxhash64("key", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
     settled.append(level.select("key", (coin < F.col("fraction")).cast("int").alias("up")))
     plan = plan.select(F.col("source").alias("s"), "source_size", "target", "mean")
-    return (rows.join(plan, F.col("source").eqNullSafe(F.col("s"))).join(reduce(DataFrame.unionByName, settled), "key", "left")
-            .select(F.col("id").alias(id_col), F.col("source").alias(source_col), "text_hash", "size", "source_size", "target",
-                    (F.floor("mean") + F.coalesce("up", F.lit(0))).alias("copies")))
+    # Equal rows are counted by blocks of the table, and the blocks numbered, so that no task handles all of them.
+    blocks = rows.groupBy("key", "id", "source", "text_hash", "size", "block").agg(F.count("*").alias("here"))
+    equal = Window.partitionBy("key")
+    blocks = blocks.withColumn("equal", F.sum("here").over(equal)).withColumn("before", F.sum("here").over(equal.orderBy("block").rowsBetween(Window.unboundedPreceding, 0)) - F.col("here"))
+    placed = blocks.join(plan, F.col("source").eqNullSafe(F.col("s"))).join(reduce(DataFrame.unionByName, settled), "key", "left")
+    more = F.when(F.col("size") > 0, F.floor(further) + F.coalesce("up", F.lit(0))).otherwise(0)
+    placed = placed.withColumn("more", more - F.col("before")).withColumn("turn", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("here"))))
+    return placed.select(F.col("id").alias(id_col), F.col("source").alias(source_col), "text_hash", "size", "source_size", "target",
+                         (F.floor("mean") + (F.col("turn") <= F.col("more")).cast("int")).alias("copies"))
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ how likely a text of that length shows such a passage by chance, and a logistic
 from __future__ import annotations
 
 import math
+import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -26,16 +28,17 @@ SURE = 3.5  # standard deviations by which log-odds must exceed those of any tex
 DRIFT = 0.5  # taken off for every word, so that a passage ends where nothing toxic follows
 BY_CHANCE = 0.05  # a passage is toxic if fewer clean texts of that length have one like it
 CACHED = 100_000
+_WORD = re.compile(r"[^\W_]+")  # letters and digits of any script; texts are split in this way only
 
 
 class _Scores(dict):
-    """Score of each word as it stands between spaces, worked out once."""
+    """Score of each word as it is spelled, worked out once."""
 
     def __init__(self, lexicon: dict[str, float]) -> None:
         self.lexicon = lexicon
 
     def __missing__(self, word: str) -> float:
-        bare = word.strip("\"'.,;:!?()[]{}<>*_-").lower()
+        bare = word.lower()
         score = next((self.lexicon[x] for x in (bare + "$", *(bare[:n] for n in STEMS)) if x in self.lexicon), 0.0) - DRIFT
         if len(self) >= CACHED:
             self.clear()
@@ -73,7 +76,7 @@ class ToxicityModel:
     def passages(self, text: str | None) -> tuple[int, list[tuple[int, int, float]]]:
         """Number of words, and all passages that score above zero."""
         self._scores = self._scores or _Scores(self.lexicon)
-        words = (text or "").split()
+        words = _WORD.findall(text or "")
         return len(words), passages(np.fromiter(map(self._scores.__getitem__, words), float, len(words)))
 
     def surprise(self, words: int, best: float) -> float:
@@ -81,11 +84,13 @@ class ToxicityModel:
         return -math.log(-math.expm1(-max(words * self.chance * math.exp(-best), 1e-20))) if best > 0 else 0.0
 
     def score(self, text: str | None) -> tuple[float, list[tuple[int, int, float]]]:
-        """Probability that the text is toxic, and the passages that a clean text would hardly have."""
+        """Probability that the text is toxic, and the passages (start, end, score) that a clean text would hardly have."""
         words, found = self.passages(text)
         slope, level = self.curve
         score = 1 / (1 + math.exp(-level - slope * self.surprise(words, max((x[2] for x in found), default=0.0))))
-        return score, [x for x in found if self.surprise(words, x[2]) > -math.log(BY_CHANCE)]
+        toxic = [x for x in found if self.surprise(words, x[2]) > -math.log(BY_CHANCE)]
+        places = [x.span() for x in _WORD.finditer(text)] if toxic else []
+        return score, [(places[first][0], places[end - 1][1], best) for first, end, best in toxic]
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, n: np.ndarray) -> tuple[float, float]:
@@ -134,14 +139,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic")).where("id is not null and toxic is not null").groupBy("id").agg(F.max("toxic").alias("toxic"))
     known = known.orderBy(F.xxhash64("id"), "id").limit(rows)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(known), "id")
-    words = texts.select("toxic", F.explode(F.array_distinct(F.split(F.lower("text"), r"[\s\p{Punct}]+"))).alias("word"))
+    words = texts.select("toxic", "text").mapInArrow(_word_counts, "word string, toxic bigint, n bigint")
     total = texts.agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")).first()
     toxic, n = total.toxic or 0, total.n
     share = (toxic + 0.5) / (n + 1)
     model = ToxicityModel({}, curve=(0.0, math.log(share / (1 - share))))
     if not 0 < toxic < n:
         return model
-    counts = words.where("word != ''").groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n"))
+    counts = words.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n"))
     model.lexicon = {r.node: r.odds for r in _telling(counts, share).collect()}
     seen = texts.select("toxic", "text").mapInArrow(_peaks(model), "toxic int, words bigint, best double")
     level = seen.groupBy("toxic", F.round("best", 1).alias("best"), F.floor(F.log2(F.col("words") + 1)).alias("size")).agg(F.count("*").alias("n"), F.sum("words").alias("words"), F.sum(F.exp("best") * (F.col("best") > 0).cast("int")).alias("rate")).collect()
@@ -152,6 +157,18 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     return model
 
 
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Toxic texts and all texts of each word, added up within a batch."""
+    for batch in batches:
+        toxic, every = Counter(), Counter()
+        for label, text in zip(*batch.columns):
+            words = {x.lower() for x in _WORD.findall(text.as_py() or "")}
+            every.update(words)
+            if label.as_py():
+                toxic.update(words)
+        yield pa.RecordBatch.from_arrays([pa.array(every, pa.string()), pa.array([toxic[x] for x in every], pa.int64()), pa.array(every.values(), pa.int64())], names=["word", "toxic", "n"])
+
+
 def _peaks(model: ToxicityModel):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -164,7 +181,7 @@ def _peaks(model: ToxicityModel):
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
     """``docs`` with toxicity: struct of score (0 to 1), n_passages and passages, replacing a column of that name.
 
-    Passages have start, end (exclusive) and score; positions count the words between white space from 0.
+    Passages have start, end (exclusive) and score; positions count code points from 0.
     Null and empty texts get the score of a text without toxic passages. Every row is scored by itself.
     """
     def run(text: pd.Series) -> pd.DataFrame:

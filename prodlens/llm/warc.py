@@ -8,6 +8,7 @@ starts a valid record, goes on there, and reports the bytes between as a gap.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 import zlib
@@ -24,6 +25,7 @@ MOST_BROADCAST = 100_000  # repeated digests, some 10 MB
 RECORDS_PER_FILE = 20_000
 _VERSION = re.compile(rb"WARC/\d\.\d\r?\n")
 _START = re.compile(rb"\x1f\x8b\x08|" + _VERSION.pattern)
+_CUT_OFF = "member is cut off"
 _EMPTY_MEMBER = zlib.compressobj(1, zlib.DEFLATED, 31).flush()
 _RECORD = "file string, offset bigint, length bigint, problem string, headers map<string,string>, http_headers map<string,string>, payload binary"
 
@@ -72,8 +74,20 @@ def _headers(lines: bytes) -> dict[str, str]:
     return {name.strip().lower(): value.strip() for name, colon, value in pairs if colon}
 
 
-def _record(data: bytes, at: int) -> tuple[int, dict[str, str], dict[str, str], bytes]:
-    """End, headers, HTTP headers and payload of the uncompressed record at ``at``; ValueError says what is wrong."""
+def _matches(digest: str, content: bytes) -> bool | None:
+    """Whether content has the digest of a WARC header; None for missing and unknown kinds."""
+    kind, _, value = digest.partition(":")
+    if kind.lower() not in ("sha1", "sha256", "md5"):
+        return None
+    made = hashlib.new(kind, content, usedforsecurity=False)
+    return value.lower() == made.hexdigest() or value.upper() == base64.b32encode(made.digest()).decode()
+
+
+def _record(data: bytes, at: int, trusted: bool = True) -> tuple[int, dict[str, str], dict[str, str], bytes]:
+    """End, headers, HTTP headers and payload of the uncompressed record at ``at``; ValueError says what is wrong.
+
+    Bytes that can't be trusted need a digest that matches.
+    """
     if not _VERSION.match(data, at):
         raise ValueError("no version line")
     if (split := data.find(b"\r\n\r\n", at)) < 0:
@@ -85,52 +99,93 @@ def _record(data: bytes, at: int) -> tuple[int, dict[str, str], dict[str, str],
     if data[end : end + 4] != b"\r\n\r\n":
         raise ValueError("record does not end where its length says")
     block, http = data[split + 4 : end], {}
+    checks = [_matches(headers.get("warc-block-digest", ""), block)]
     if headers.get("content-type", "").startswith("application/http"):
         head, _, block = block.partition(b"\r\n\r\n")
         http = _headers(head)
-    named = headers.get("warc-payload-digest", "")
-    if named.startswith("sha256:") and headers.get("warc-type") != "revisit" and hashlib.sha256(block).hexdigest() != named[7:].lower():
-        raise ValueError("payload does not match its digest")
+    if headers.get("warc-type") != "revisit":  # a revisit names the digest of a payload that it doesn't hold
+        checks.append(_matches(headers.get("warc-payload-digest", ""), block))
+    if False in checks:
+        raise ValueError("content does not match its digest")
+    if not trusted and True not in checks:
+        raise ValueError("damaged member, and no digest to check the record by")
     return end + 4, headers, http, block
 
 
-def _unpacked(data: bytes, at: int) -> tuple[bytes, int]:
-    """Content and end of the gzip member at ``at``."""
+def _unpacked(data: bytes, at: int) -> tuple[bytes, int, str]:
+    """Content of the gzip member at ``at``, the end of what was read, and what is wrong with the rest, if anything."""
     member, parts = zlib.decompressobj(31), []
     while not member.eof:
         if at >= len(data):
-            raise ValueError("member is cut off")
-        parts.append(member.decompress(data[at : at + (1 << 14)]))
-        at += 1 << 14
-    return b"".join(parts), min(at, len(data)) - len(member.unused_data)
+            return b"".join(parts), at, _CUT_OFF
+        before, piece = member.copy(), data[at : at + (1 << 14)]
+        try:
+            parts.append(member.decompress(piece))
+        except zlib.error as error:
+            for i in range(len(piece)):  # up to the very byte that can't be right
+                try:
+                    parts.append(before.decompress(piece[i : i + 1]))
+                except zlib.error:
+                    break
+            return b"".join(parts), at + i, str(error)
+        at += len(piece)
+    return b"".join(parts), at - len(member.unused_data), ""
+
+
+def _inside(plain: bytes, trusted: bool) -> Iterator[tuple[str | None, dict[str, str], dict[str, str], bytes | None]]:
+    """(problem, headers, HTTP headers, payload) of the records in unpacked bytes, and of the gaps between them."""
+    at, gap, why = 0, -1, ""
+    while at < len(plain):
+        try:
+            end, *record = _record(plain, at, trusted)
+        except ValueError as error:
+            if gap < 0:
+                gap, why = at, str(error)
+            start = _VERSION.search(plain, at + 1)
+            at = start.start() if start else len(plain)
+        else:
+            if gap >= 0:
+                yield f"{why}, unpacked bytes {gap} to {at}", {}, {}, None
+                gap = -1
+            yield None, *record
+            at = end
+    if gap >= 0:
+        yield f"{why}, unpacked bytes {gap} to {at}", {}, {}, None
 
 
 def salvage(data: bytes) -> Iterator[tuple[int, int, str | None, dict[str, str], dict[str, str], bytes | None]]:
     """(offset, length, problem, headers, HTTP headers, payload) of each record of an archive file;
-    gaps have a problem and no payload."""
+    gaps have a problem and no payload.
+
+    Records and gaps inside a gzip member have the offset of the member. Of a damaged member the sound records
+    are kept, and a gap runs from its start to the next member or record that is valid.
+    """
     at, gap, why = 0, -1, ""
     while at < len(data):
-        try:
-            if data[at : at + 2] == b"\x1f\x8b":
-                plain, end = _unpacked(data, at)
-                found = []
-                inner = 0
-                while inner < len(plain):
-                    inner, *record = _record(plain, inner)
-                    found.append((at, end - at, None, *record))
-            else:
+        found, end, problem, damaged = [], at, "", False
+        if data[at : at + 2] == b"\x1f\x8b":
+            plain, end, problem = _unpacked(data, at)
+            damaged = bool(problem)
+            found = list(_inside(plain, problem in ("", _CUT_OFF)))
+            if damaged or all(x[0] for x in found):
+                problem = problem or (found[0][0] if found else "")
+                found = [x for x in found if not x[0]]
+        else:
+            try:
                 end, *record = _record(data, at)
-                found = [(at, end - at, None, *record)]
-        except (ValueError, zlib.error) as error:
-            if gap < 0:
-                gap, why = at, str(error)
-            start = _START.search(data, at + 1)
-            at = start.start() if start else len(data)
-            continue
-        if gap >= 0:
+                found = [(None, *record)]
+            except ValueError as error:
+                problem, damaged = str(error), True
+        if gap >= 0 and (found or not problem):
             yield gap, at - gap, why, {}, {}, None
             gap = -1
-        yield from found
+        for record in found:
+            yield at, end - at, *record
+        if problem and gap < 0:
+            gap, why = at, problem
+        if damaged:
+            start = _START.search(data, at + 1)
+            end = start.start() if start else len(data)
         at = end
     if gap >= 0:
         yield gap, len(data) - gap, why, {}, {}, None
@@ -156,7 +211,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """Records and gaps of the archives in a folder, gzipped by record or plain.
 
     One row per record: file, offset, length, headers, http_headers (names in lower case) and payload.
-    A row with a ``problem`` and no payload is a gap: bytes that held no valid record. An empty file has
+    A row with a ``problem`` and no payload is a gap: bytes that held no valid record. Sound records of a
+    damaged gzip member are kept if their digest proves them, or if the member is only cut off. An empty file has
     no rows. A task holds one archive in memory at a time, so an archive can have up to 2 GB.
     """
     return spark.read.format("binaryFile").load(path).select("path", "content").mapInArrow(_read, _RECORD)

@@ -5,6 +5,9 @@ All texts, addresses and numbers here are made up for the tests, as are the dama
 
 from __future__ import annotations
 
+import base64
+import gzip
+import hashlib
 import os
 import random
 from collections import Counter
@@ -129,6 +132,18 @@ def test_mix_reaches_targets(spark):
     assert rows.exceptAll(mixing.mix_sources(spark.createDataFrame(docs, "doc_id bigint, text string, source string"))).count() == 0
 
 
+def test_repeated_rows_reach_the_target_too(spark):
+    texts = ["w " * 10] * 500 + [f"w{i} " * 10 for i in range(500)]
+    docs = [(7 if i < 500 else i, t, "a") for i, t in enumerate(texts)] + [(i, "w " * 10, "b") for i in range(1000)] + [(1, None, "a"), (1, None, "a"), (None, "", None)]
+    rows = mixing.mix_sources(spark.createDataFrame(docs, "doc_id bigint, text string, source string").repartition(5)).collect()
+    taken = Counter()
+    for r in rows:
+        taken[r.source] += r.size * r.copies
+    assert len(rows) == len(docs) and all(abs(taken[r.source] - r.target) <= 10 for r in rows)
+    assert {r.copies for r in rows if r.doc_id == 7} == {0, 1}
+    assert mixing.mix_sources(spark.createDataFrame([], "doc_id bigint, text string, source string")).count() == 0
+
+
 def test_token_ids_are_those_of_the_tokenizer():
     from tokenizers import Tokenizer
 
@@ -184,7 +199,20 @@ def test_toxic_passages(spark):
     assert toxicity.passages(np.array([-1, 2, 1, -1, -5, 3.0])) == [(1, 3, 3.0), (5, 6, 3.0)]
     assert toxicity.passages(np.array([5.5] * 3 + [-0.5] * 24 + [5.5] * 2)) == [(0, 3, 16.5), (27, 29, 11.0)]
     long = spark.createDataFrame([("dreckheadx " * 3 + "a " * 24 + "dreckheady",)], "text string")
-    assert [(p.start, p.end) for p in toxicity.score_toxicity(long, model).first().toxicity.passages] == [(0, 3), (27, 28)]
+    assert [(p.start, p.end) for p in toxicity.score_toxicity(long, model).first().toxicity.passages] == [(0, 32), (81, 91)]
+    for text in ("a #dreckheadx b", "a “dreckheadx” b", "a dreckheadx/other b", "a dreckheadx,you b", "a_DRECKHEADX_b"):
+        score, found = model.score(text)
+        assert score > 0.5 and [text[start:end].lower() for start, end, _ in found] == ["dreckheadx"]
+
+
+def test_toxicity_without_texts_or_both_labels(spark):
+    docs, labels = "doc_id bigint, text string, toxicity string", "doc_id bigint, toxic int"
+    odd = spark.createDataFrame([(1, None, "old"), (1, None, "old"), (None, "", "old"), (2, "fine " * 50_000, "old")], docs)
+    for known, share in (([], 0.5), ([(1, 1), (2, 1)], 3.5 / 4), ([(1, 0), (None, 1)], 0.5 / 3)):
+        model = toxicity.fit_toxicity(odd, spark.createDataFrame(known, labels))
+        scored = toxicity.score_toxicity(odd, model).collect()
+        assert len(scored) == 4 and all(r.toxicity.score == pytest.approx(share) and not r.toxicity.passages for r in scored)
+    assert toxicity.score_toxicity(spark.createDataFrame([], docs), model).count() == 0
 
 
 def test_short_and_rare_toxic_words_count(spark):
@@ -232,3 +260,26 @@ def test_stored_fingerprints_tell_the_likeness_alone(spark):
     assert [stored[k].alone for k in (0, 1, 3, 6)] == [stored[k].near_other for k in (0, 1, 3, 6)]
     gone = spark.createDataFrame([(None, "x")], "a string, b string").select(fingerprints.fingerprint_likeness("a", "b")).first()[0]
     assert gone is None and fingerprints.compare_versions(spark.createDataFrame([], "text string, other string"), "text", {"other": "other"}).count() == 0
+
+
+def test_sound_records_of_a_damaged_member_are_kept():
+    # Made-up records, several to a gzip member, which is then damaged on purpose.
+    def record(i, digest=True):
+        body = random.Random(i).randbytes(3000)
+        named = f"WARC-Block-Digest: sha1:{base64.b32encode(hashlib.sha1(body).digest()).decode()}\r\n" if digest else ""
+        return f"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Record-ID: {i}\r\n{named}Content-Length: 3000\r\n\r\n".encode() + body + b"\r\n\r\n"
+
+    kept = lambda data: [r[3]["warc-record-id"] for r in warc.salvage(data) if r[2] is None]
+    gaps = lambda data: [(r[0], r[1]) for r in warc.salvage(data) if r[2]]
+    first, second = (gzip.compress(b"".join(record(i) for i in ids)) for ids in (range(5), range(5, 8)))
+    assert kept(first + second) == list("01234567") and gaps(first + second) == []
+    cut = len(first) // 2  # in record 2
+    assert kept(first[:cut] + second) == list("01567") and gaps(first[:cut] + second) == [(0, cut)]
+    assert kept(second + first[:cut]) == list("56701") and gaps(second + first[:cut]) == [(len(second), cut)]
+    plain = bytearray(b"".join(record(i) for i in range(5)))
+    plain[len(plain) // 2] ^= 1
+    inner = gzip.compress(bytes(plain))
+    assert kept(inner + second) == list("0134567") and gaps(inner + second) == [(0, len(inner))]
+    unproven = gzip.compress(b"".join(record(i, digest=False) for i in range(5)))
+    assert kept(unproven[:cut]) == ["0", "1"]  # only cut off
+    assert list(warc.salvage(b"")) == [] and gaps(b"no archive") == [(0, 10)]
