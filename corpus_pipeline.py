@@ -42,10 +42,12 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Every document as often as the mix of sources takes it."""
-    mix = mix_sources(docs).groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("text_hash").alias("_mixed")).agg(F.first("copies").alias("_copies")).where("_copies > 0")
-    taken = _with_hash(docs).join(mix, F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source")) & (F.col("_hash") == F.col("_mixed")))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(docs.columns)
+    """Every document as often as the mix of sources takes it; equal ones share their copies by chance."""
+    mix = (mix_sources(docs).groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("text_hash").alias("_mixed"))
+           .agg(F.avg("copies").alias("_copies")).where("_copies > 0"))
+    rows = _with_hash(docs).withColumn("_coin", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(1 << 30)) / float(1 << 30))
+    taken = rows.join(mix, F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source")) & (F.col("_hash") == F.col("_mixed")))
+    return taken.withColumn("_copies", F.floor(F.col("_copies") + F.col("_coin")).cast("int")).where("_copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
