@@ -8,6 +8,7 @@ get markers and an indent, and the cells of a table are padded to its columns.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -27,10 +28,16 @@ _IMPLIED = {
     "option": ({"option"}, {"select", "datalist"}), "optgroup": ({"option"}, {"select", "datalist"}),
     **{tag: ({"thead", "tbody", "tfoot", "caption"}, {"table"}) for tag in ("thead", "tbody", "tfoot")},
 }
-_HIDING = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))", re.I)
+_STYLE = re.compile(r"(?:^|;)\s*(display|visibility)\s*:\s*([a-z-]+)", re.I)
+_NUMBER = re.compile(r"\s*([+-]?[0-9]{1,9})")
 _SPACES = re.compile(r"[ \t\n\r\f]+")
 
 
+def _number(value: str | None, other: int) -> int:
+    found = _NUMBER.match(value or "")
+    return int(found[1]) if found else other
+
+
 class _Lines:
     """Laid-out lines, and the space owed before the next one."""
 
@@ -77,13 +84,14 @@ class _Lines:
 
 
 class _Open:
-    __slots__ = ("tag", "hidden", "kept", "lines", "rows", "count", "given", "options")
+    __slots__ = ("tag", "gone", "hidden", "kept", "lines", "rows", "count", "given", "options")
 
-    def __init__(self, tag: str, hidden: bool, kept: bool, lines: _Lines, given: dict[str, str | None] | None = None) -> None:
-        self.tag, self.hidden, self.kept, self.lines, self.given = tag, hidden, kept, lines, given or {}
+    def __init__(self, tag: str, gone: bool, hidden: bool, kept: bool, lines: _Lines, given: dict[str, str | None] | None = None) -> None:
+        self.tag, self.kept, self.lines, self.given = tag, kept, lines, given or {}
+        self.gone, self.hidden = gone, gone or hidden  # takes no place; has no text, but maybe a place
         self.options: list[tuple[dict[str, str | None], str]] = []
-        self.rows: list[list[list[str]]] = []
-        self.count = 0
+        self.rows: list[list[tuple[list[str], int, int]]] = []
+        self.count = _number(self.given.get("start"), 1) - 1 if tag == "ol" else 0
 
 
 def _shown(select: _Open) -> list[str]:
@@ -95,17 +103,35 @@ def _shown(select: _Open) -> list[str]:
     return chosen[-1:] or [text for given, text in select.options if "disabled" not in given][:1]
 
 
-def _aligned(rows: list[list[list[str]]]) -> list[str]:
-    widths: list[int] = []
+def _aligned(rows: list[list[tuple[list[str], int, int]]]) -> list[str]:
+    """Lines of a table from the (lines, columns, rows) of its cells; each starts where its first column does."""
+    placed: list[list[tuple[int, int, list[str]]]] = []
+    taken: dict[int, int] = {}  # columns that a cell from above still covers, and for how many rows
     for row in rows:
-        for i, cell in enumerate(row[:-1]):
-            widths += [0] * (i + 1 - len(widths))
-            widths[i] = max(widths[i], *map(len, cell), 0)
+        at, cells, covered = 0, [], dict(taken)
+        for lines, columns, high in row:
+            while at in taken:
+                at += 1
+            cells.append((at, columns, lines))
+            covered.update(dict.fromkeys(range(at, at + columns), high))
+            at += columns
+        taken = {i: n - 1 for i, n in covered.items() if n > 1}
+        placed.append(cells)
+    widths = [0] * max((at + columns for cells in placed for at, columns, _ in cells), default=0)
+    for at, columns, lines in sorted((cell for cells in placed for cell in cells[:-1]), key=lambda x: x[1]):
+        room = sum(widths[at : at + columns - 1]) + 2 * (columns - 1)
+        widths[at + columns - 1] = max(widths[at + columns - 1], max(map(len, lines), default=0) - room)
+    starts = [0]
+    for width in widths:
+        starts.append(starts[-1] + width + 2)
     out = []
-    for row in rows:
-        for n in range(max(map(len, row), default=0)):
-            parts = [cell[n] if n < len(cell) else "" for cell in row]
-            out.append("  ".join([*(x.ljust(w) for x, w in zip(parts[:-1], widths)), parts[-1]]).rstrip())
+    for cells in placed:
+        for n in range(max((len(lines) for _, _, lines in cells), default=0)):
+            line = ""
+            for at, _, lines in cells:
+                if n < len(lines) and lines[n]:
+                    line = line.ljust(starts[at]) + lines[n]
+            out.append(line.rstrip())
     return out
 
 
@@ -114,9 +140,12 @@ class PageText(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open = [_Open("", False, False, _Lines())]
+        self.open = [_Open("", False, False, False, _Lines())]
+        self.names: Counter[str] = Counter()  # of the open elements
 
     def _nearest(self, tags: set[str], stops: set[str]) -> int:
+        if not any(self.names[x] for x in tags):
+            return 0
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag in tags:
                 return i
@@ -125,7 +154,7 @@ class PageText(HTMLParser):
         return 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        drawn = any(x.tag == "svg" for x in self.open) if tag == "text" or tag in _UNDRAWN else False
+        drawn = self.names["svg"] > 0 and (tag == "text" or tag in _UNDRAWN)
         block, spaced = tag in _BLOCKS or drawn and tag == "text", tag in _SPACED or tag == "hr"
         if (block or spaced) and (at := self._nearest({"p"}, {"td", "th", "table", "li", "button", "caption", "select", "svg", "math"})):
             self._close(at)
@@ -135,16 +164,20 @@ class PageText(HTMLParser):
         if tag == "body" and top.tag == "head":
             self._close(len(self.open) - 1)
             top = self.open[-1]
+        given = dict(attrs)
+        style = {name.lower(): value.lower() for name, value in _STYLE.findall(given.get("style") or "")}
+        shut = "hidden" in given and "display" not in style or tag == "dialog" and "open" not in given
+        gone = top.gone or tag in _UNSEEN or drawn and tag in _UNDRAWN or shut or style.get("display") == "none"
+        hidden = style["visibility"] in ("hidden", "collapse") if style.get("visibility", "inherit") != "inherit" else top.hidden
         if tag == "br" and not top.hidden:
             top.lines.line(True)
-        elif block or spaced:
+        elif (block or spaced) and not gone:
             top.lines.block(spaced)
         if tag in _VOID:
             return
-        given = dict(attrs)
-        hidden = top.hidden or tag in _UNSEEN or drawn and tag in _UNDRAWN or "hidden" in given or bool(_HIDING.search(given.get("style") or ""))
         own = tag in ("li", "td", "th", "table", "select") or tag == "option" and self._nearest({"select"}, set()) > 0  # laid out apart, then placed in what encloses it
-        self.open.append(_Open(tag, hidden, top.kept or tag in ("pre", "textarea"), _Lines() if own else top.lines, given))
+        self.names[tag] += 1
+        self.open.append(_Open(tag, gone, hidden, top.kept or tag in ("pre", "textarea"), _Lines() if own else top.lines, given))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in ("br", "p") and not self._nearest({tag}, set()):
@@ -158,9 +191,11 @@ class PageText(HTMLParser):
 
     def _close_last(self) -> None:
         done, top = self.open.pop(), self.open[-1]
+        self.names[done.tag] -= 1
         if done.tag == "li":
             listing = next((x for x in reversed(self.open) if x.tag in ("ol", "ul", "menu")), top)
-            listing.count += 1
+            if not done.gone:
+                listing.count = _number(done.given.get("value"), listing.count + 1)
             if lines := done.lines.close():
                 mark = f"{listing.count}. " if listing.tag == "ol" else "- "
                 top.lines.lines([(mark if not i else " " * len(mark)) + x if x else x for i, x in enumerate(lines)])
@@ -174,11 +209,13 @@ class PageText(HTMLParser):
             table = next((x for x in reversed(self.open) if x.tag == "table"), None)
             if table is None:
                 top.lines.lines(done.lines.close())
-            elif not done.hidden:
+            elif not done.gone:
                 if not table.count:
                     table.rows.append([])
                 table.count = 1
-                table.rows[-1].append(done.lines.close())
+                columns = min(max(_number(done.given.get("colspan"), 1), 1), 1000)
+                rows = _number(done.given.get("rowspan"), 1)
+                table.rows[-1].append((done.lines.close(), columns, rows if rows > 0 else 1 if rows else 65534))  # 0: all rows below
         elif done.tag == "tr":
             for table in reversed(self.open):
                 if table.tag == "table":
@@ -190,7 +227,7 @@ class PageText(HTMLParser):
                 top.lines.gap = True
                 top.lines.lines(rows)
                 top.lines.gap = True
-        elif done.tag in _BLOCKS or done.tag in _SPACED:
+        elif (done.tag in _BLOCKS or done.tag in _SPACED) and not done.gone:
             top.lines.block(done.tag in _SPACED)
 
     def handle_data(self, data: str) -> None:
@@ -222,7 +259,8 @@ def extract_text(pages: DataFrame, html_col: str = "html", text_col: str = "text
     """``pages`` with the visible text of each page in ``text_col``, which replaces a column of that name.
 
     A null or empty page has an empty text. Formulas, labels in drawings, text areas and the chosen options of
-    menus are text too. Unclosed, crossed and unknown tags are read as browsers
+    menus are text too. Cells that span columns or rows keep their place in the table, list items their number,
+    and closed dialogs are left out, while closed details are kept. Unclosed, crossed and unknown tags are read as browsers
     read them or passed over, and their text is kept. Rows are independent: none is lost or merged.
     """
     return pages.withColumn(text_col, F.pandas_udf(_page_texts, "string")(html_col))

@@ -40,6 +40,28 @@ def test_page_text_shows_forms_formulas_and_drawings():
     assert html_text.page_text(page) == "In two of a b or first so x=2 end\n\nup\ndown\n\nmy  note"
 
 
+def test_cells_keep_their_columns():
+    page = """<table><tr><th colspan=2>both<th>third<tr><td rowspan=2>tall<td>b<td>c<tr><td>bb<td>cc<tr><td>a<td style="visibility:hidden">no<td>c
+    <tr><td>x<td hidden>no<td>y<td>z</table>"""
+    assert html_text.page_text(page).split("\n") == ["both      third", "tall  b   c", "      bb  cc", "a         c", "x     y   z"]
+    assert html_text.page_text("<table><tr><td colspan=2>a long heading<td>c<tr><td>1<td>2<td>3</table>") == "a long heading  c\n1  2            3"
+
+
+def test_list_numbers_dialogs_and_visibility():
+    assert html_text.page_text("<ol><li>a<li hidden>no<li>c</ol>") == "1. a\n2. c"
+    assert html_text.page_text("<ol start=5><li>a<li value=9>b<li>c</ol>") == "5. a\n9. b\n10. c"
+    assert html_text.page_text("a<dialog>no</dialog><dialog open>yes</dialog>") == "a\nyes"
+    assert html_text.page_text('<div style="visibility:hidden">no <b style="visibility:visible">yes</b> no</div>') == "yes"
+    assert html_text.page_text('<div style="display:none">no <b style="visibility:visible">no</b></div>') == ""
+    assert html_text.page_text('one <div style="display: none">no<p>no</p></div>line') == "one line"
+
+
+def test_pages_as_a_table(spark):
+    pages = spark.createDataFrame([(1, "<p>a", "old"), (1, "<p>a", "old"), (None, None, "old"), (2, "<div>" * 20_000 + "deep", None)], "page_id bigint, html string, text string")
+    assert sorted(r.text for r in html_text.extract_text(pages).collect()) == ["", "a", "a", "deep"]
+    assert html_text.extract_text(pages.limit(0)).count() == 0
+
+
 def test_url_rules_match_a_plain_loop(spark):
     rules = [("org/", "allow"), ("a.org/x", "block"), ("a.org/xy/", "allow"), ("com/de/", "block"), ("b.a.org/", "block")]
     urls = [f"{s}://{h}{p}" for s in ("http", "x") for h in ("a.org", "B.A.org", "org", "nota.org", "c.com", "") for p in ("", "/", "/x", "/xy/z?q=/de/", "/de/#x")] + [None, "nothing", "http://a.org/x"]
