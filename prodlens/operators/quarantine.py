@@ -5,7 +5,7 @@ What cleaning drops is a part of it: the rows without the first three faults are
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from prodlens.config import DEFAULT_CONFIG, AnalyticsConfig
@@ -33,12 +33,11 @@ def faulty_events(users: DataFrame, events: DataFrame, config: AnalyticsConfig =
     user had no clean event yet that this one follows from).
     """
     name, time = F.col("event_name"), F.col("timestamp")
-    # Identical copies shrink to one row with their number, and an aggregation finds the first copy, so no task has to sort all copies of an event.
-    order = F.struct(*[F.struct(F.col(c).isNull(), F.col(c)) for c in COPY_ORDER])
-    alike = events.groupBy(*events.columns).agg(F.count("*").alias("_n")).withColumn("_order", order)
-    firsts = alike.groupBy("event_id").agg(F.min("_order").alias("_first"))
-    ranked = alike.join(firsts, "event_id").withColumn("_again", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))))
-    ranked = ranked.withColumn("_duplicate", (F.col("_order") != F.col("_first")) | (F.col("_again") > 1))
+    # The log moves once to bring the copies of an event together. Identical ones shrink to one row with their number, so that only different ones are sorted.
+    alike = events.repartition("event_id").groupBy(*events.columns).agg(F.count("*").alias("_n"))
+    copies = Window.partitionBy("event_id").orderBy(*[F.col(c).asc_nulls_last() for c in COPY_ORDER])
+    ranked = alike.withColumn("_rank", F.row_number().over(copies)).withColumn("_again", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))))
+    ranked = ranked.withColumn("_duplicate", (F.col("_rank") > 1) | (F.col("_again") > 1))
     sound_time = F.coalesce(valid_time(time, config), F.lit(False))
     clean = ranked.filter(~F.col("_duplicate") & F.col("user_id").isNotNull() & sound_time)
     firsts = clean.filter(name.isin(list(REQUIRED_BEFORE.values()))).groupBy("user_id").agg(

@@ -84,3 +84,16 @@ def test_identical_copies_of_an_event_are_counted_once(spark):
     log = spark.createDataFrame([row] * 5 + [(*row[:8], START + dt.timedelta(hours=1))] * 3, kind)
     users = spark.createDataFrame([("u", START, None)], "user_id string, signup_date timestamp_ntz, experiment_group string")
     assert [r.reasons for r in faulty_events(users, log).collect()] == [["duplicate"]] * 7
+
+
+def test_the_log_moves_once_to_find_repeated_events(spark):
+    kind = "event_id string, user_id string, timestamp timestamp_ntz, event_name string, session_id string, platform string, feature string, experiment_group string, loaded_at timestamp_ntz"
+    log = spark.createDataFrame([("e", "u", START, "signup", "s", None, None, None, START)], kind)
+    users = spark.createDataFrame([("u", START, None)], "user_id string, signup_date timestamp_ntz, experiment_group string")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = faulty_events(users, log)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    by_event = [x for x in plan.splitlines() if "Exchange hashpartitioning(event_id" in x]
+    assert sum("ReusedExchange" not in x for x in by_event) == 1
