@@ -58,7 +58,8 @@ def events_with_subscription_state(clean: DataFrame, config: AnalyticsConfig = D
 def sessions_by_gap(clean: DataFrame, gap: str = "30 minutes", config: AnalyticsConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row per user and session: a stretch of events without a pause longer than ``gap``.
 
-    First each day's events form parts of sessions, then the parts of a user join where the pause between them is short enough.
+    First each day's events form parts of sessions. Most parts are whole sessions; only those that begin or end within ``gap`` of midnight can go on
+    in another day's, and only these are compared with the user's other parts.
     """
     longest = F.expr(f"interval {gap}")
     begins = lambda before: before.isNull() | (F.col("ts") > before + longest)
@@ -66,12 +67,18 @@ def sessions_by_gap(clean: DataFrame, gap: str = "30 minutes", config: Analytics
     events = clean.select("user_id", "ts", "session_id", (F.col("event_name") == config.query_event).cast("int").alias("query"), F.to_date("ts").alias("_day"))
     events = events.withColumn("_part", F.max(F.when(begins(F.lag("ts").over(day)), F.col("ts"))).over(day))
     # What is left of a part is a row for each client session in it.
-    parts = events.groupBy("user_id", "_part", "session_id").agg(F.max("ts").alias("last"), F.count("*").alias("n_events"), F.sum("query").alias("n_ai_queries"))
-    ends = parts.groupBy("user_id", F.col("_part").alias("ts")).agg(F.max("last").alias("last"))
+    parts = events.groupBy(*DAY, "_part", "session_id").agg(F.max("ts").alias("last"), F.count("*").alias("n_events"), F.sum("query").alias("n_ai_queries"))
+    parts = parts.withColumn("_end", F.max("last").over(Window.partitionBy(*DAY, "_part")))
+    midnight = lambda days: F.date_add("_day", days).cast("timestamp_ntz")
+    # Never null, so that Spark adds no null checks to one of the two uses below and both read the same shuffled events.
+    parts = parts.withColumn("_open", F.coalesce((F.col("_part") <= midnight(0) + longest) | (F.col("_end") + longest >= midnight(1)), F.lit(True)))
+
+    ends = parts.where("_open").groupBy("user_id", F.col("_part").alias("ts")).agg(F.max("last").alias("last"))
     user = Window.partitionBy("user_id").orderBy("ts")
     starts = ends.select("user_id", F.col("ts").alias("_part"), F.max(F.when(begins(F.lag("last").over(user)), F.col("ts"))).over(user).alias("session_start"))
-    sessions = parts.join(starts, ["user_id", "_part"]).groupBy("user_id", "session_start", "session_id").agg(
+    joined = parts.where("_open").join(starts, ["user_id", "_part"]).groupBy("user_id", "session_start", "session_id").agg(
         F.max("last").alias("last"), F.sum("n_events").alias("n_events"), F.sum("n_ai_queries").alias("n_ai_queries"))
-    return sessions.groupBy("user_id", "session_start").agg(
-        F.max("last").alias("session_end"), F.sum("n_events").alias("n_events"), F.sum("n_ai_queries").cast("bigint").alias("n_ai_queries"),
-        F.count("*").alias("n_client_sessions"))
+    totals = [F.max("last").alias("session_end"), F.sum("n_events").alias("n_events"), F.sum("n_ai_queries").cast("bigint").alias("n_ai_queries"),
+              F.count("*").alias("n_client_sessions")]
+    whole = parts.where("not _open").groupBy(*DAY, F.col("_part").alias("session_start")).agg(*totals).drop("_day")
+    return whole.unionByName(joined.groupBy("user_id", "session_start").agg(*totals))

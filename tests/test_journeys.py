@@ -103,6 +103,12 @@ def test_sessions_equal_a_loop(spark, minutes):
     assert sorted(tuple(r) for r in found) == sorted(expected)
 
 
+def test_only_sessions_near_midnight_leave_their_day(spark):
+    log = [("u", DAY0 + dt.timedelta(hours=h), "x", "s") for h in (5, 12, 23.9, 24.1)]
+    plan = timelines.sessions_by_gap(event_frame(spark, log))._jdf.queryExecution().optimizedPlan()
+    assert plan.nodeName() == "Union" and "Join" not in plan.children().apply(0).treeString()
+
+
 def test_removal_effects_of_a_hand_solved_chain(spark):
     # Paths: a-b-won, a-lost, b-lost, won; so start goes to a 2/4, b 1/4, won 1/4; a to b and lost 1/2 each; b to won and lost 1/2 each.
     at = lambda h: DAY0 + dt.timedelta(hours=h)
