@@ -25,8 +25,9 @@ def active_week_sketches(clean: DataFrame, lg_k: int = LG_K) -> DataFrame:
 def retention_from_sketches(months: DataFrame, weeks: DataFrame) -> DataFrame:
     """One row per stored month and week: the month's users, and those of them active in the week, both estimated."""
     span = weeks.agg(F.min("week_start").alias("first"), F.max("week_start").alias("last")).select(F.struct("first", "last")).scalar()
-    cells = months.withColumn("_span", span).where("_span.first is not null").select("cohort_month", "users_sketch", F.explode(F.expr("sequence(_span.first, _span.last, interval 7 days)")).alias("week_start"))
+    # Cells are paired by their keys alone: a sketch is half a megabyte, too much to repeat for every week there could be.
+    cells = months.select("cohort_month", span.alias("_span")).where("_span.first is not null").select("cohort_month", F.explode(F.expr("sequence(_span.first, _span.last, interval 7 days)")).alias("week_start"))
     estimate = lambda sketch: F.theta_sketch_estimate(sketch).cast("bigint")
-    rows = cells.join(weeks, "week_start").select("cohort_month", "week_start", estimate("users_sketch").alias("cohort_size_estimate"),
+    rows = cells.join(weeks, "week_start").join(months, "cohort_month").select("cohort_month", "week_start", estimate("users_sketch").alias("cohort_size_estimate"),
                                                   estimate(F.theta_intersection("users_sketch", "active_sketch")).alias("active_users_estimate"))
     return rows.withColumn("retention_pct", F.try_divide(100.0 * F.col("active_users_estimate"), F.col("cohort_size_estimate")))

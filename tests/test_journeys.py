@@ -151,6 +151,16 @@ def test_sketched_cohorts_stay_within_their_error(spark):
         assert r.cohort_size_estimate == pytest.approx(150_000, rel=0.06)
 
 
+def test_sketches_are_not_repeated_for_weeks_without_events(spark):
+    users = spark.createDataFrame([("u", DAY0)], "user_id string, signup_date timestamp_ntz")
+    clean = spark.createDataFrame([("u", DAY0), ("u", DAY0 + dt.timedelta(days=3000))], "user_id string, ts timestamp_ntz")
+    found = cohort_sketches.retention_from_sketches(cohort_sketches.signup_month_sketches(users), cohort_sketches.active_week_sketches(clean))
+    assert [r.active_users_estimate for r in found.collect()] == [1, 1]
+    plan = found._jdf.queryExecution().optimizedPlan()
+    repeated = [plan.apply(i) for i in range(plan.treeString().count("\n")) if plan.apply(i).nodeName() == "Generate"]
+    assert repeated and all("users_sketch" not in node.output().toString() for node in repeated)
+
+
 def test_a_planted_subgroup_is_found_and_none_in_shuffled_arms(spark):
     rng, users, log = random.Random(6), [], []
     for i in range(8000):
