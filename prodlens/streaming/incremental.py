@@ -8,10 +8,10 @@ batches in load-time order) and hands every micro-batch to ``process_batch`` thr
    cleaning (load time, then event time and the other fields);
 2. drops event_ids already decided by an earlier micro-batch, looked up in the *seen* table,
    which forgets nothing, so a copy is rejected however late it comes;
-3. records every newly decided event_id, kept or rejected, in the *seen* table;
-4. writes the new first copies that pass the validity filters to the *clean* sink, and each
+3. writes the new first copies that pass the validity filters to the *clean* sink, and each
    enabled rollup's contribution (quality counts, daily-user pairs, weekly responder pairs,
-   per-user-day and per-user deltas).
+   per-user-day and per-user deltas);
+4. records every newly decided event_id, kept or rejected, in the *seen* table.
 
 Every write goes to a folder keyed by the micro-batch id and replaces it, and lookups only read
 earlier batch ids. When a stopped query restarts, Structured Streaming replays the unfinished
@@ -75,7 +75,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def _write(df: DataFrame, path: str, partitions: Iterable[str]) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
      .partitionBy(*partitions).parquet(path))
 
 
@@ -131,7 +131,6 @@ class IncrementalEvents:
             firsts = firsts.join(self._decided(batch_id), "event_id", "left_anti")
             new = firsts.withColumn(BATCH, F.lit(batch_id)).persist(StorageLevel.MEMORY_AND_DISK)
             try:
-                _write(new.select("event_id", BATCH), self.layout.path("seen"), [BATCH])
                 kept = new.filter(F.col("user_id").isNotNull() & valid_time(F.col("ts"), cfg))
                 if "clean" in self.outputs:
                     _write(kept.select(*CLEAN_EVENTS_SCHEMA.fieldNames(), BATCH), self.layout.path("clean"), [BATCH])
@@ -158,6 +157,8 @@ class IncrementalEvents:
                         count_where(name == cfg.query_event).alias("ai_query_count"),
                         count_where(name == cfg.rating_event).alias("ai_rating_count"))
                     _write(delta.withColumn(BATCH, F.lit(batch_id)), self.layout.path("user_flags"), [BATCH])
+                # Last, as Spark drops cached rows that were found with the help of a folder once that folder is written to.
+                _write(new.select("event_id", BATCH), self.layout.path("seen"), [BATCH])
                 _write(progress, self.layout.path("progress"), [BATCH])
                 if (batch_id + 1) % self.merge_every == 0:
                     for name in MERGED:
@@ -223,7 +224,7 @@ class IncrementalEvents:
     def _merge(self, name: str, batch_id: int) -> None:
         """Write the version that ends with this batch; a replayed batch writes the same one again."""
         path = self.layout.path(f"{name}_merged/{batch_id}")
-        self._current(name, batch_id).write.mode("overwrite").parquet(path)
+        self._current(name, batch_id).write.mode("overwrite").option("compression", "zstd").parquet(path)
         own = self._own_versions[name]
         if path not in own:
             own.append(path)

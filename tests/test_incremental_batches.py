@@ -12,6 +12,7 @@ from prodlens.operators import prepare
 from prodlens.operators.approx import approx_daily_active_users
 from prodlens.sql.catalog import run_query
 from prodlens.sql.views import ViewNames
+from prodlens.streaming import incremental
 from prodlens.streaming.incremental import IncrementalEvents
 
 START = dt.datetime(2025, 1, 10)
@@ -32,6 +33,20 @@ def test_copies_are_rejected_however_late(spark, tmp_path):
     assert [r.n_repeated for r in pipeline.quality_by_batch().collect()] == [0, 1, 1, 1, 1]
 
 
+def test_each_batch_is_deduplicated_once(spark, tmp_path, monkeypatch):
+    rows = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        rows.add(1)
+        return row
+
+    monkeypatch.setattr(incremental, "first_copies", lambda batch: spark.createDataFrame(prepare.first_copies(batch).rdd.map(counted), batch.schema))
+    pipeline = IncrementalEvents(spark, str(tmp_path / "state"), ["clean", "dau", "user_days"])
+    for number in range(2):
+        pipeline.process_batch(events(spark, [(f"{number}-{i}", "u", number) for i in range(10)]), number)
+    assert rows.value == 20
+
+
 def test_a_load_batch_may_not_be_split(spark, tmp_path):
     pipeline = IncrementalEvents(spark, str(tmp_path / "state"))
     pipeline.process_batch(events(spark, [("a", "u", 0)]), 0)
