@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from prodlens.llm.graph import connected_components
 from prodlens.llm.hashing import mix, powers, segment_hashes, word_chunks
-from prodlens.sources.workspace import shared_dir
+from prodlens.sources.workspace import drops_shuffles, shared_dir
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -214,6 +214,7 @@ def links_between_classes(entries: DataFrame, classes: DataFrame, checked: DataF
     return _alike(pairs.join(checked.select(*ordered("leader", "text_key")).distinct(), ["leader", "text_key"], "left_anti"), whole)
 
 
+@drops_shuffles
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: id, text_hash, class_id and kept.
 
