@@ -35,7 +35,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from prodlens.config import DEFAULT_CONFIG, AnalyticsConfig
 from prodlens.functions.columns import any_where, count_where
-from prodlens.operators.prepare import first_copies, valid_time
+from prodlens.operators.prepare import COPY_ORDER, first_copies, valid_time
 from prodlens.operators.retention import week_label
 from prodlens.sources.schemas import CLEAN_EVENTS_SCHEMA
 from prodlens.functions.literals import literal_table
@@ -121,10 +121,19 @@ class IncrementalEvents:
 
     # ---- one micro-batch -----------------------------------------------------------------
 
+    def _unused_columns(self) -> tuple[str, ...]:
+        """Columns that no enabled output depends on.
+
+        The first copy is found by the columns of COPY_ORDER in turn, so those after the last one in use
+        only tell apart copies that give the same output.
+        """
+        last = "experiment_group" if "clean" in self.outputs else "session_id" if "user_days" in self.outputs else "user_id"
+        return COPY_ORDER[COPY_ORDER.index(last) + 1 :]
+
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         cfg = self.config
         batch = batch.withColumnRenamed("timestamp", "ts") if "timestamp" in batch.columns else batch
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        batch = batch.drop(*self._unused_columns()).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             progress = self._check_order(batch, batch_id)
             firsts = first_copies(batch)

@@ -47,6 +47,24 @@ def test_each_batch_is_deduplicated_once(spark, tmp_path, monkeypatch):
     assert rows.value == 20
 
 
+def test_only_columns_in_use_are_deduplicated(spark, tmp_path, monkeypatch):
+    moved = []
+    monkeypatch.setattr(incremental, "first_copies", lambda batch: moved.append(set(batch.columns)) or prepare.first_copies(batch))
+    # Made-up copies that differ in every column behind the load time.
+    copies = [(f"e{i % 9}", [None, "u", "v", "w"][i % 4], START + dt.timedelta(days=i % 3), f"n{i % 2}", f"s{i % 5}", f"p{i % 7}", None, None, START) for i in range(200)]
+    log = spark.createDataFrame(copies, EVENT)
+    for outputs in (["dau"], ["user_days"], ["clean"]):
+        pipeline = IncrementalEvents(spark, str(tmp_path / outputs[0]), outputs)
+        pipeline.process_batch(log, 0)
+        clean = prepare.clean_events(log)
+        found, whole = {"dau": lambda: (pipeline.daily_active_users(), clean.groupBy(F.to_date("ts").alias("date")).agg(F.countDistinct("user_id").alias("dau"))),
+                        "user_days": lambda: (pipeline.user_daily_activity(), prepare.user_daily_activity(clean)),
+                        "clean": lambda: (pipeline.clean_events(), clean)}[outputs[0]]()
+        assert sorted(map(str, found.select(whole.columns).collect())) == sorted(map(str, whole.collect()))
+    few = {"event_id", "loaded_at", "ts", "event_name", "user_id"}
+    assert moved == [few, few | {"session_id"}, few | {"session_id", "platform", "feature", "experiment_group"}]
+
+
 def test_a_load_batch_may_not_be_split(spark, tmp_path):
     pipeline = IncrementalEvents(spark, str(tmp_path / "state"))
     pipeline.process_batch(events(spark, [("a", "u", 0)]), 0)
