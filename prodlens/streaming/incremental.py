@@ -159,7 +159,9 @@ class IncrementalEvents:
                     _write(delta.withColumn(BATCH, F.lit(batch_id)), self.layout.path("user_days"), [BATCH])
                 if "user_flags" in self.outputs:
                     name = F.col("event_name")
-                    delta = kept.groupBy("user_id").agg(
+                    used = kept.filter(name.isin(
+                        cfg.activation_event, cfg.adoption_event, cfg.subscription_event, cfg.query_event, cfg.rating_event))
+                    delta = used.groupBy("user_id").agg(
                         any_where(name == cfg.activation_event).alias("activated"),
                         any_where(name == cfg.adoption_event).alias("ai_adopter"),
                         any_where(name == cfg.subscription_event).alias("subscribed"),
