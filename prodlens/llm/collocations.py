@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from prodlens.llm.hashing import mix, string_buffers
-from prodlens.sources.workspace import shared_dir
+from prodlens.sources.workspace import drops_shuffles, shared_dir
 
 LEAST = 30  # occurrences of a candidate
 CONTAINED = 80  # percent of its occurrences within a longer candidate that make a phrase redundant
@@ -93,6 +93,29 @@ def spelled_out(layers: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray
     return np.stack(labels, axis=1), state
 
 
+def packed(words: pa.Array, layers: list[tuple[np.ndarray, np.ndarray]]) -> dict:
+    """An automaton and the words its labels stand for, compressed for the way to other machines.
+
+    Most numbers are small. Their bytes are sorted by place, so that the zeros lie side by side.
+    """
+    _, offsets, letters = words.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[: len(words) + 1]
+    columns = [np.diff(offsets), *(column for ends, arcs in layers for column in (ends, *arcs.T))]
+    places = np.concatenate(columns).astype("<u4").view(np.uint8).reshape(-1, 4).T
+    return {"counts": [len(column) for column in columns], "numbers": pa.compress(places.tobytes(), "zstd", asbytes=True),
+            "letters": pa.compress(letters[: offsets[-1]], "zstd", asbytes=True)}
+
+
+def unpacked(counts: list[int], numbers: bytes, letters: bytes) -> tuple[pa.Array, list[tuple[np.ndarray, np.ndarray]]]:
+    """The words and the automaton from ``packed``."""
+    places = np.frombuffer(pa.decompress(numbers, 4 * sum(counts), "zstd", asbytes=True), np.uint8).reshape(4, -1)
+    flat = np.ascontiguousarray(places.T).view("<u4").ravel().astype(np.int64)
+    lengths, *columns = np.split(flat, np.cumsum(counts)[:-1])
+    data = np.frombuffer(pa.decompress(letters, int(lengths.sum()), "zstd", asbytes=True), np.uint8)
+    layers = [(ends, np.stack(arcs, axis=1)) for ends, *arcs in zip(columns[::3], columns[1::3], columns[2::3])]
+    return _strings(np.append(0, np.cumsum(lengths)), data), layers
+
+
 def _known(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     cells = _cells(hashes)
     return (bits[cells >> 3] >> (cells & 7).astype(np.uint8)) & 1 > 0
@@ -159,27 +182,26 @@ def _count(sizes: tuple[int, ...], ranges: int, known: list, common: dict[tuple[
                     for part in np.split(order, borders[1:]) if len(order) else []:
                         used, local = np.unique(paths[part], return_inverse=True)
                         layers = automaton(local.reshape(len(part), -1), counts[part])
-                        yield pa.RecordBatch.from_pylist([{
-                            "size": size, "range": int(place[part[0]]), "words": words.take(pa.array(used)).to_pylist(),
-                            "ends": [ends.astype("<i4").tobytes() for ends, _ in layers], "arcs": [arcs.tobytes() for _, arcs in layers]}], _SENT)
+                        yield pa.RecordBatch.from_pylist([{"size": size, "range": int(place[part[0]]), **packed(words.take(pa.array(used)), layers)}], _SENT)
 
     return run
 
 
-_SENT = pa.schema([("size", pa.int32()), ("range", pa.int32()), ("words", pa.list_(pa.binary())), ("ends", pa.list_(pa.binary())), ("arcs", pa.list_(pa.binary()))])
+_SENT = pa.schema([("size", pa.int32()), ("range", pa.int32()), ("counts", pa.list_(pa.int32())), ("numbers", pa.binary()), ("letters", pa.binary())])
 
 
 def _united(least: int):
     """Adds up the automata of one size and range, and returns the phrases with at least so many occurrences."""
     def run(table: pa.Table) -> pa.Table:
         size, paths, counts, first = table["size"][0].as_py(), [], [], 0
-        words = pa.concat_arrays([chunk.flatten() for chunk in table["words"].chunks]).cast(pa.large_binary()).dictionary_encode()
+        sent = [unpacked(*(column.as_py() for column in row)) for row in zip(table["counts"], table["numbers"], table["letters"])]
+        words = pa.concat_arrays([own for own, _ in sent]).dictionary_encode()
         codes = words.indices.to_numpy().astype(np.int64)
-        for n, ends, arcs in zip(pa.compute.list_value_length(table["words"]).to_pylist(), table["ends"].to_pylist(), table["arcs"].to_pylist()):
-            labels, count = spelled_out([(np.frombuffer(e, "<i4").astype(np.int64), np.frombuffer(a, np.int64).reshape(-1, 2)) for e, a in zip(ends, arcs)])
-            paths.append(codes[first : first + n][labels])
+        for own, layers in sent:
+            labels, count = spelled_out(layers)
+            paths.append(codes[first : first + len(own)][labels])
             counts.append(count)
-            first += n
+            first += len(own)
         paths, counts = np.concatenate(paths), np.concatenate(counts)
         row, number = _numbered(list(paths.T), len(words.dictionary))
         total = np.zeros(len(row), np.int64)
@@ -205,6 +227,7 @@ def _filter(spark: SparkSession, phrases: DataFrame):
     return spark.sparkContext.broadcast(bits)
 
 
+@drops_shuffles
 def phrase_counts(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, text_col: str = "text", lang_col: str = "lang") -> tuple[DataFrame, DataFrame]:
     """(lang, size, phrase, f) of every phrase of up to ``longest`` words with at least ``least`` occurrences, and (lang, n), the number of all words.
 
@@ -215,7 +238,7 @@ def phrase_counts(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, t
     shared_dir(spark)
     rows = docs.select(F.coalesce(lang_col, F.lit("und")).alias("lang"), F.coalesce(text_col, F.lit("")).alias("text"))
     ranges = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sent = "size int, range int, words array<binary>, ends array<binary>, arcs array<binary>"
+    sent = "size int, range int, counts array<int>, numbers binary, letters binary"
     found = "lang string, size int, phrase string, f bigint, cell bigint"
 
     def counted(sizes: tuple[int, ...], least: int, known: list, common: dict) -> DataFrame:

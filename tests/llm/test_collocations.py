@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from prodlens.llm import collocations
 
@@ -61,3 +62,16 @@ def test_automata_keep_paths_and_share_states():
     square = np.array([[a, b] for a in range(5) for b in range(5)])
     layers = collocations.automaton(square, np.full(25, 7))
     assert [len(arcs) for _, arcs in layers] == [5, 5]
+
+
+def test_packed_automata_are_whole_and_small():
+    rng = np.random.default_rng(2)
+    paths, counts = np.unique(rng.integers(0, 300, (5000, 3)), axis=0, return_counts=True)
+    counts[0] = 3_000_000_000
+    words = pa.array([b"", *(b"w%d" % i for i in range(299))], pa.large_binary())
+    layers = collocations.automaton(paths, counts)
+    sent = collocations.packed(words, layers)
+    own, found = collocations.unpacked(**sent)
+    assert own.equals(words)
+    assert all((a == c).all() and (b == d).all() for (a, b), (c, d) in zip(found, layers, strict=True))
+    assert len(sent["numbers"]) < sum(arcs.nbytes for _, arcs in layers) / 4
